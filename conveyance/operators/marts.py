@@ -127,6 +127,8 @@ class SalesModel:
 
     @cached_property
     def staged_rates(self) -> DataFrame:
+        if "rate_date" in self.rate_obs.columns:  # already parsed (landed raw rates)
+            return staging.stage_rates(staging.drop_incomplete(self.rate_obs))
         return staging.staged_rates_from_obs(self.rate_obs)
 
     @cached_property
@@ -238,3 +240,20 @@ SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS
        CAST(month(full_date) AS INTEGER) AS month, dayofweek(full_date) IN (0, 6) AS is_weekend
 FROM d
 """
+
+
+def enrich_locations(locations: DataFrame, index_obs: DataFrame, dataset_id: str = "cpx01",
+                     aggid: str = "cpx01.00") -> DataFrame:
+    """Attach to each location the latest published value of a regional index series.
+
+    The index is matched on the location's outward code against the index's area
+    (``geography``) column; the latest month with a value is taken per area. An
+    area the index does not cover gets NULLs.
+    """
+    series = index_obs.where((F.col("dataset_id") == F.lit(dataset_id))
+                             & (F.col("aggid") == F.lit(aggid)) & F.col("v4_0").isNotNull())
+    latest = series.groupBy(F.col("geography").alias("_area")).agg(
+        F.max(F.struct("time", "v4_0")).alias("_latest"))
+    return (locations.join(latest, locations["outward_code"] == latest["_area"], "left")
+            .select(*LOCATION_COLUMNS, F.col("_latest.time").alias("index_month"),
+                    F.col("_latest.v4_0").alias("index_value")))

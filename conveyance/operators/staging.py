@@ -74,13 +74,15 @@ def clean_address(df: DataFrame) -> DataFrame:
     return df.withColumns(cleaned)
 
 
-def stage_sales(raw: DataFrame) -> DataFrame:
+def stage_sales(raw: DataFrame, keep: dict[str, str] | None = None) -> DataFrame:
     """Typed, cleaned and decoded sale rows with a hashed transaction key.
 
     One row per raw line: no filter and no de-duplication (the staging tests report
     repeats rather than hide them). ``ppd_category_type``, ``record_status`` and the
-    source file are dropped.
+    source file are dropped unless ``keep`` maps raw columns to pass through (raw
+    name to output name).
     """
+    passthrough = [F.col(src).alias(dst) for src, dst in (keep or {}).items()]
     return raw.select(
         keys.md5_key("transaction_id").alias("transaction_sk"),
         F.col("transaction_id").alias("original_transaction_id"),
@@ -91,6 +93,7 @@ def stage_sales(raw: DataFrame) -> DataFrame:
         codes.estate_type_label("duration").alias("estate_type"),
         *[text.clean_text(c).alias(c) for c in text.ADDRESS_TEXT_COLUMNS],
         text.clean_postcode("postcode").alias("postcode"),
+        *passthrough,
     )
 
 

@@ -220,3 +220,334 @@ def approx_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_properties(_model(spark, data_dir).keyed)
+
+
+# ---------------------------------------------------------------------------
+# Valuation
+
+
+def _busiest(star: DataFrame):
+    from conveyance.operators import valuation
+    return valuation.busiest_segment(star).first()
+
+
+def current_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import valuation
+    return valuation.current_rate(_model(spark, data_dir).staged_rates)
+
+
+def recent_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest segment's 50 latest sales (the segment is found by Spark)."""
+    from conveyance.operators import valuation
+    star = _model(spark, data_dir).star
+    seg = _busiest(star)
+    return valuation.recent_comparables(star, seg["outward_code"], seg["property_type"],
+                                        seg["is_new_build"])
+
+
+def comparable_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import valuation
+    star = _model(spark, data_dir).star
+    seg = _busiest(star)
+    return valuation.comparable_averages(valuation.recent_comparables(
+        star, seg["outward_code"], seg["property_type"], seg["is_new_build"]))
+
+
+def segment_comparable_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import valuation
+    return valuation.segment_comparable_bases(_model(spark, data_dir).star)
+
+
+def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import valuation
+    m = _model(spark, data_dir)
+    return valuation.estimate_prices(tables.valuation_requests(spark, data_dir),
+                                     valuation.segment_comparable_bases(m.star),
+                                     valuation.current_rate(m.staged_rates))
+
+
+# ---------------------------------------------------------------------------
+# Quality
+
+
+def _stamped_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.plans import ingest
+    return ingest.stamp_sales_lines(tables.transfer_records(spark, data_dir),
+                                    DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+
+
+def _kept_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.plans import ingest
+    return ingest.prepare_bank_rate(tables.bank_rate_obs(spark, data_dir), DEFAULT_RUN_TS,
+                                    DEFAULT_BATCH_ID)
+
+
+def _sales_metrics(spark, data_dir):
+    from conveyance.operators import quality
+    return quality.sales_file_metrics(_stamped_sales(spark, data_dir))
+
+
+def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    return (quality.check_non_empty_sales(_sales_metrics(spark, data_dir))
+            .unionByName(quality.check_non_empty_rates(
+                quality.rates_metrics(_kept_rates(spark, data_dir))))
+            .unionByName(quality.check_non_empty_index(
+                quality.index_metrics(tables.price_index_obs(spark, data_dir)))))
+
+
+def check_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    return quality.check_column_count(_sales_metrics(spark, data_dir))
+
+
+def check_null_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    return quality.check_null_fraction(_sales_metrics(spark, data_dir))
+
+
+def check_median_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    return quality.check_median_range(_sales_metrics(spark, data_dir))
+
+
+def check_no_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    return quality.check_no_nulls(quality.rates_metrics(_kept_rates(spark, data_dir)))
+
+
+def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    return quality.check_value_range(quality.rates_metrics(_kept_rates(spark, data_dir)))
+
+
+def check_expected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    return quality.check_expected_columns(
+        quality.index_metrics(tables.price_index_obs(spark, data_dir)))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    m = _model(spark, data_dir)
+    return quality.check_unique(m.staged, m.staged_rates)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    m = _model(spark, data_dir)
+    return quality.check_not_null(m.staged, m.staged_rates)
+
+
+def run_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    m = _model(spark, data_dir)
+    return quality.run_staging_tests(m.staged, m.staged_rates)
+
+
+def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    metrics = _sales_metrics(spark, data_dir)
+    return quality.verdicts(quality.sales_report(metrics), "source_file", metrics)
+
+
+def validate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    metrics = quality.rates_metrics(_kept_rates(spark, data_dir))
+    return quality.verdicts(quality.rates_report(metrics), "scope",
+                            metrics.select(F.lit("rates").alias("scope"), "rows"))
+
+
+def validate_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import quality
+    metrics = quality.index_metrics(tables.price_index_obs(spark, data_dir))
+    return quality.verdicts(quality.index_report(metrics), "dataset_id", metrics)
+
+
+# ---------------------------------------------------------------------------
+# Masking (shown for the masked tier, the one that transforms every column)
+
+MASKING_ROLE = "ANALYST"
+
+
+def mask_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import masking
+    return masking.mask_address(tables.property_register(spark, data_dir), MASKING_ROLE)
+
+
+def mask_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import masking
+    return masking.mask_postcode(tables.property_register(spark, data_dir), MASKING_ROLE)
+
+
+def masked_property_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import masking
+    return masking.masked_property_view(tables.property_register(spark, data_dir), MASKING_ROLE)
+
+
+# ---------------------------------------------------------------------------
+# Catalogue, ingestion and the raw zone (jobs write under the shared folder)
+
+
+def resolve_dataset_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.sources import catalogue
+    return catalogue.resolve_dataset_links(tables.dataset_docs(spark, data_dir),
+                                           tables.version_docs(spark, data_dir))
+
+
+def ingest_sales_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import ingest
+    result = ingest.ingest_sales_year(
+        spark, tables.transfer_records(spark, data_dir), 2024,
+        workspace.fresh_path(spark, "raw-sales"), DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+    return result.data
+
+
+def ingest_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first load of 2022-2025, then a catch-up run asking for 2024-2026: the
+    second run skips the landed years and reports the missing file as failed."""
+    from conveyance import workspace
+    from conveyance.plans import ingest
+    lines = tables.transfer_records(spark, data_dir)
+    root = workspace.fresh_path(spark, "raw-sales")
+    ingest.ingest_sales_incremental(spark, lines, [2022, 2023, 2024, 2025], root,
+                                    DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+    later = DEFAULT_RUN_TS + dt.timedelta(days=31)
+    return ingest.ingest_sales_incremental(spark, lines, [2024, 2025, 2026], root, later,
+                                           staging.batch_id_for(later)).status
+
+
+def ingest_bank_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import ingest
+    result = ingest.ingest_bank_rate(spark, tables.bank_rate_obs(spark, data_dir),
+                                     workspace.fresh_path(spark, "raw-rates"),
+                                     DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+    return result.data
+
+
+def ingest_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import ingest
+    result = ingest.ingest_price_index(
+        spark, tables.dataset_docs(spark, data_dir), tables.version_docs(spark, data_dir),
+        tables.price_index_obs(spark, data_dir), "cpx01",
+        workspace.fresh_path(spark, "raw-index"), DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+    if result.error:
+        raise RuntimeError(f"index link resolution failed: {result.error}")
+    return result.data
+
+
+def replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import ingest
+    prepared = ingest.prepare_bank_rate(tables.bank_rate_obs(spark, data_dir),
+                                        DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+    return ingest.replace_load(spark, prepared, workspace.fresh_path(spark, "raw-rates"),
+                               "rates")
+
+
+def load_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.sources import landing
+    raw = tables.transfer_records(spark, data_dir)
+    stamped = staging.add_lineage(raw, DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+    load_ts = DEFAULT_RUN_TS + dt.timedelta(hours=1)
+    path = workspace.fresh_path(spark, "landing-sales")
+    landing.load_landing_table(stamped, path, load_ts)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Transform, history and refresh
+
+
+def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import transform
+    return transform.materialize_models(spark, _model(spark, data_dir),
+                                        workspace.fresh_path(spark, "marts"))
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import transform
+    return transform.build_marts(spark, _model(spark, data_dir),
+                                 workspace.fresh_path(spark, "marts"), DEFAULT_RUN_TS)
+
+
+def snapshot_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import history
+    hist = history.snapshot(spark, workspace.fresh_path(spark, "property-history"),
+                            _model(spark, data_dir).properties, DEFAULT_RUN_TS)
+    return hist.select(*history.HISTORY_COLUMNS)
+
+
+def _replayed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import history
+    raw = tables.transfer_records(spark, data_dir)
+    keyed = staging.with_sale_keys(staging.stage_sales(raw, keep={"source_file": "source_file"}))
+    return history.replay_by_year(spark, keyed, workspace.fresh_path(spark, "property-replay"))
+
+
+def snapshot_replay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _replayed_history(spark, data_dir).select(
+        "property_nk", "is_new_build", "estate_type", "paon", "postcode", "update_date",
+        "valid_from", "valid_to", "is_current")
+
+
+def point_in_time_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.plans import history
+    return history.point_in_time(_model(spark, data_dir).fct,
+                                 _replayed_history(spark, data_dir))
+
+
+def store_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import transform
+    checks = transform.all_quality_checks(_model(spark, data_dir),
+                                          _stamped_sales(spark, data_dir),
+                                          _kept_rates(spark, data_dir),
+                                          tables.price_index_obs(spark, data_dir))
+    return transform.store_quality_results(checks, workspace.fresh_path(spark, "quality"),
+                                           DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance import workspace
+    from conveyance.plans import refresh
+    return refresh.monthly_refresh(
+        spark, tables.transfer_records(spark, data_dir), tables.bank_rate_obs(spark, data_dir),
+        tables.dataset_docs(spark, data_dir), tables.version_docs(spark, data_dir),
+        tables.price_index_obs(spark, data_dir), workspace.fresh_path(spark, "refresh"),
+        DEFAULT_RUN_TS, DEFAULT_BATCH_ID)
+
+
+def apply_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.operators import updates
+    start = updates.current_sales(tables.transfer_records(spark, data_dir))
+    table, _ = updates.apply_updates(start, tables.transfer_updates(spark, data_dir))
+    return table
+
+
+def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from conveyance.plans import dashboard
+    return dashboard.market_dashboard(_model(spark, data_dir).star)
+
+
+def enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.enrich_locations(_model(spark, data_dir).locations,
+                                  tables.price_index_obs(spark, data_dir))
+
+
+def learned_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the price model on all priced sales and score every valuation request."""
+    from conveyance.operators import model as price_model
+    from conveyance.operators import valuation
+    m = _model(spark, data_dir)
+    fitted = price_model.train_price_model(m.star)
+    now = valuation.current_rate(m.staged_rates).select("rate_value_decimal").scalar()
+    return price_model.predict_requests(fitted, tables.valuation_requests(spark, data_dir), now)
