@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Relative width of the value buckets used by the distributed median: a bucket
+# spans values within 0.1% of each other, so the distinct values inside one bucket
+# are few whatever the number of rows.
+MEDIAN_BUCKET_WIDTH = 1e-3
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def exact_median(c: Column | str) -> Column:
-    """Exact median ignoring NULLs: the mean of the two middle values for even counts.
+    """Exact median ignoring NULLs, as an aggregate expression (mean of the two middle
+    values for even counts). For groups of bounded size; :func:`median_by` is the
+    form for groups of any size.
 
     Spark's ``percentile`` aggregate keeps a value-to-count map per group and merges
     the maps map-side, so repeated prices cost one entry each and a hot group is
@@ -38,3 +48,87 @@ def approx_distinct(c: Column | str, lg_config_k: int = 14) -> Column:
     it fills), and partial sketches merge map-side, so no distinct values shuffle.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), F.lit(lg_config_k)))
+
+
+def _bucket(v: Column, width: float) -> Column:
+    """Monotone bucket number of a double: log-spaced, signs kept apart."""
+    step = F.lit(math.log1p(width))
+    pos = F.lit(1_000_000) + F.floor(F.log(v) / step)
+    neg = F.lit(-1_000_000) - F.floor(F.log(-v) / step)
+    return F.when(v > 0, pos).when(v < 0, neg).otherwise(F.lit(0)).cast("long")
+
+
+def _rank_in(rank: str, lo: str, hi: str) -> Column:
+    """Whether 1-based rank ``rank`` falls in the half-open count range (lo, hi]."""
+    return (F.col(rank) > F.col(lo)) & (F.col(rank) <= F.col(hi))
+
+
+def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b,
+                  [left[k].eqNullSafe(right[k]) for k in keys], F.lit(True))
+
+
+def median_by(df: DataFrame, keys: list[str], value: str, out: str = "median",
+              width: float = MEDIAN_BUCKET_WIDTH) -> DataFrame:
+    """Exact median of ``value`` per group of ``keys``, ignoring NULLs.
+
+    The mean of the two middle values for even counts; groups without values are
+    absent (join the result back with a left join). Computed as a distributed
+    selection, so no task ever holds a whole group, however hot:
+
+    1. count rows per (group, value): map-side combined, shuffled by value too;
+    2. count per (group, log-bucket of width 0.1%) and take running totals over the
+       group's buckets (a window over at most a few thousand buckets);
+    3. keep only the buckets holding the middle ranks and rank the distinct values
+       inside them (a window over the few values of one narrow bucket).
+
+    ``keys`` may be empty for a single overall median. NULL keys form a group.
+    """
+    keys = list(keys)
+    gkeys = keys or ["_all"]
+    rows = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
+    if not keys:
+        rows = rows.withColumn("_all", F.lit(0))
+    rows = rows.where(F.col("_v").isNotNull())
+    counts = (rows.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_b", _bucket(F.col("_v"), width)))
+    buckets = counts.groupBy(*gkeys, "_b").agg(F.sum("_n").alias("_bn"))
+    running = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = buckets.withColumns({
+        "_after": F.sum("_bn").over(running),
+        "_total": F.sum("_bn").over(Window.partitionBy(*gkeys)),
+    }).withColumns({
+        "_before": F.col("_after") - F.col("_bn"),
+        "_k1": F.floor((F.col("_total") + 1) / 2),
+        "_k2": F.floor(F.col("_total") / 2) + 1,
+    })
+    targets = buckets.where(_rank_in("_k1", "_before", "_after")
+                            | _rank_in("_k2", "_before", "_after")).select(
+        *gkeys, "_b", "_before", "_k1", "_k2")
+    t = targets.alias("t")
+    c = counts.alias("c")
+    cond = _same_keys(c, t, gkeys + ["_b"])
+    cand = c.join(t, cond, "inner").select(
+        *[F.col(f"c.{k}").alias(k) for k in gkeys], F.col("c._b").alias("_b"), "c._v", "c._n",
+        "t._before", "t._k1", "t._k2")
+    within = Window.partitionBy(*gkeys, "_b").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, 0)
+    cand = cand.withColumn("_upto", F.col("_before") + F.sum("_n").over(within))
+    cand = cand.withColumn("_from", F.col("_upto") - F.col("_n"))
+    pick1 = F.when(_rank_in("_k1", "_from", "_upto"), F.col("_v"))
+    pick2 = F.when(_rank_in("_k2", "_from", "_upto"), F.col("_v"))
+    med = cand.groupBy(*gkeys).agg(((F.max(pick1) + F.max(pick2)) / 2).alias(out))
+    return med if keys else med.drop("_all")
+
+
+def with_median(agg: DataFrame, df: DataFrame, keys: list[str], value: str,
+                out: str = "median") -> DataFrame:
+    """``agg`` (one row per group of ``keys``) with the exact median of ``value``
+    attached by a NULL-safe left join on the keys (NULL when a group has none)."""
+    med = median_by(df, keys, value, out)
+    if not keys:
+        return agg.withColumn("_all", F.lit(0)).join(
+            med.withColumn("_all", F.lit(0)), "_all", "left").drop("_all")
+    m = med.alias("m")
+    a = agg.alias("a")
+    return a.join(m, _same_keys(a, m, keys), "left").select("a.*", F.col(f"m.{out}"))

@@ -94,18 +94,21 @@ def market_slice_capped(slice_: DataFrame, cap: int = DASHBOARD_ROW_CAP) -> Data
 
 def market_kpis(slice_: DataFrame) -> DataFrame:
     """Median price, number of sales and highest price (prices truncated)."""
-    return slice_.agg(
-        stats.truncate_to_long(stats.exact_median("price_paid")).alias("median_price"),
-        F.count(F.lit(1)).alias("sales_count"),
-        stats.truncate_to_long(F.max("price_paid")).alias("max_price"),
-    )
+    agg = slice_.agg(F.count(F.lit(1)).alias("sales_count"), F.max("price_paid").alias("_max"))
+    out = stats.with_median(agg, slice_, [], "price_paid", "_median")
+    return out.select(stats.truncate_to_long("_median").alias("median_price"), "sales_count",
+                      stats.truncate_to_long("_max").alias("max_price"))
+
+
+def _monthly(slice_: DataFrame) -> DataFrame:
+    rows = slice_.withColumn("month", F.date_format("date_of_transfer", "yyyy-MM"))
+    agg = rows.groupBy("month").agg(F.count(F.lit(1)).alias("sales_count"))
+    return stats.with_median(agg, rows, ["month"], "price_paid", "median_price")
 
 
 def monthly_median(slice_: DataFrame) -> DataFrame:
     """Exact median price per ``yyyy-MM`` month with sales, in month order."""
-    return (slice_.groupBy(F.date_format("date_of_transfer", "yyyy-MM").alias("month"))
-            .agg(stats.exact_median("price_paid").alias("median_price"))
-            .orderBy("month"))
+    return _monthly(slice_).select("month", "median_price").orderBy("month")
 
 
 def type_distribution(slice_: DataFrame) -> DataFrame:
@@ -120,10 +123,10 @@ def type_distribution(slice_: DataFrame) -> DataFrame:
 
 def town_performance(slice_: DataFrame) -> DataFrame:
     """Exact median price and number of priced sales per town (NULL towns dropped)."""
-    return (slice_.where(F.col("town_city").isNotNull())
-            .groupBy("town_city")
-            .agg(stats.exact_median("price_paid").alias("median_price"),
-                 F.count("price_paid").alias("sales_count")))
+    rows = slice_.where(F.col("town_city").isNotNull())
+    agg = rows.groupBy("town_city").agg(F.count("price_paid").alias("sales_count"))
+    return stats.with_median(agg, rows, ["town_city"], "price_paid", "median_price").select(
+        "town_city", "median_price", "sales_count")
 
 
 def top_towns(slice_: DataFrame, n: int = TOP_TOWNS) -> DataFrame:
@@ -165,35 +168,35 @@ def median_price_query(star: DataFrame, county: str, year: int = 2024,
     rows = star.where(F.col("county").ilike(county) & year_range("date_of_transfer", year))
     if property_type is not None:
         rows = rows.where(F.col("property_type").ilike(type_pattern(property_type)))
-    return rows.agg(
+    agg = rows.agg(F.count(F.lit(1)).alias("sales_count"))
+    out = stats.with_median(agg, rows, [], "price_paid", "_median")
+    return out.select(
         F.lit(county).alias("county"),
         F.lit(year).cast("int").alias("year"),
         F.lit(property_type if property_type is not None else ALL_TYPES).alias("property_type"),
-        stats.truncate_to_long(stats.exact_median("price_paid")).alias("median_price"),
-        F.count(F.lit(1)).alias("sales_count"),
+        stats.truncate_to_long("_median").alias("median_price"),
+        "sales_count",
     )
 
 
 def county_year_medians(star: DataFrame) -> DataFrame:
     """The median-price answer for every (county, year, type) and (county, year).
 
-    One pass with grouping sets; the 'All' rows are the roll-up over types.
+    The 'All' rows are the roll-up over types; each level's medians are a
+    distributed selection, so a hot county-year is never held by one task.
     """
     rows = star.where(F.col("date_of_transfer").isNotNull()).select(
         "county", F.year("date_of_transfer").alias("year"), "property_type", "price_paid")
-    grouped = rows.groupingSets(
-        [["county", "year", "property_type"], ["county", "year"]],
-        "county", "year", "property_type")
-    out = grouped.agg(
-        F.grouping("property_type").alias("_all_types"),
-        stats.truncate_to_long(stats.exact_median("price_paid")).alias("median_price"),
-        F.count(F.lit(1)).alias("sales_count"),
-    )
-    return out.select(
-        "county", F.col("year").cast("int").alias("year"),
-        F.when(F.col("_all_types") == 1, F.lit(ALL_TYPES))
-         .otherwise(F.col("property_type")).alias("property_type"),
-        "median_price", "sales_count")
+    levels = []
+    for keys in (["county", "year", "property_type"], ["county", "year"]):
+        agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales_count"))
+        level = stats.with_median(agg, rows, keys, "price_paid", "_median")
+        if "property_type" not in keys:
+            level = level.withColumn("property_type", F.lit(ALL_TYPES))
+        levels.append(level.select(
+            "county", F.col("year").cast("int").alias("year"), "property_type",
+            stats.truncate_to_long("_median").alias("median_price"), "sales_count"))
+    return levels[0].unionByName(levels[1])
 
 
 # ---------------------------------------------------------------------------
@@ -211,10 +214,10 @@ def sales_by_rate_regime(fct: DataFrame, staged_rates: DataFrame) -> DataFrame:
         fct.select("date_of_transfer", "price_paid"), "date_of_transfer",
         staged_rates, "rate_date", "rate_value_decimal",
         out_date="_regime", out_value="_regime_rate")
-    per_regime = (tagged.where(F.col("_regime").isNotNull())
-                  .groupBy("_regime")
-                  .agg(F.count(F.lit(1)).alias("sales_count"),
-                       stats.exact_median("price_paid").alias("median_price")))
+    tagged = tagged.where(F.col("_regime").isNotNull())
+    per_regime = stats.with_median(
+        tagged.groupBy("_regime").agg(F.count(F.lit(1)).alias("sales_count")),
+        tagged, ["_regime"], "price_paid", "median_price")
     joined = regimes.join(per_regime, regimes["rate_date"] == per_regime["_regime"], "left")
     return joined.select("rate_date", "rate_value_decimal", "period_end",
                          F.coalesce("sales_count", F.lit(0)).cast("long").alias("sales_count"),
@@ -224,9 +227,7 @@ def sales_by_rate_regime(fct: DataFrame, staged_rates: DataFrame) -> DataFrame:
 def monthly_median_with_index(slice_: DataFrame, index_obs: DataFrame,
                               dataset_id: str = "cpx01", aggid: str = "cpx01.00") -> DataFrame:
     """Monthly sales count and median price beside the index value of that month."""
-    monthly = (slice_.groupBy(F.date_format("date_of_transfer", "yyyy-MM").alias("month"))
-               .agg(F.count(F.lit(1)).alias("sales_count"),
-                    stats.exact_median("price_paid").alias("median_price")))
+    monthly = _monthly(slice_).select("month", "sales_count", "median_price")
     index = (index_obs.where((F.col("dataset_id") == F.lit(dataset_id))
                              & (F.col("aggid") == F.lit(aggid)))
              .groupBy(F.col("time").alias("month"))

@@ -3,7 +3,8 @@
 Every check yields rows of ``(check, scope, column_name, observed, severity,
 passed)``. All checks of one table share a single aggregation (grouped by file or
 dataset where the check is per file), and the per-group metrics are unpivoted into
-report rows afterwards, so validation costs one pass over the data.
+report rows afterwards; the per-file median is the distributed selection of
+``stats.median_by``, so no task holds a whole file.
 """
 
 from __future__ import annotations
@@ -65,16 +66,17 @@ def sales_file_metrics(stamped: DataFrame, scope_col: str = "_source_file",
                            F.lit(ncols))
     else:
         width = F.lit(ncols)
-    price = parse.digits_to_long("price_paid")
-    return stamped.groupBy(F.col(scope_col).alias("scope")).agg(
+    rows = stamped.select("*", F.col(scope_col).alias("scope"),
+                          parse.digits_to_long("price_paid").alias("_price"))
+    agg = rows.groupBy("scope").agg(
         F.count(F.lit(1)).alias("rows"),
         width.alias("width"),
         F.avg(_missing_text("transaction_id").cast("double")).alias("null_transaction_id"),
-        F.avg(price.isNull().cast("double")).alias("null_price_paid"),
+        F.avg(F.col("_price").isNull().cast("double")).alias("null_price_paid"),
         F.avg(_missing_text("date_of_transfer").cast("double")).alias("null_date_of_transfer"),
         F.avg(_missing_text("postcode").cast("double")).alias("null_postcode"),
-        stats.exact_median(price).alias("median_price"),
     )
+    return stats.with_median(agg, rows, ["scope"], "_price", "median_price")
 
 
 def check_non_empty_sales(metrics: DataFrame) -> DataFrame:
