@@ -107,7 +107,8 @@ def median_by(df: DataFrame, keys: list[str], value: str, out: str = "median",
         *gkeys, "_b", "_before", "_k1", "_k2")
     t = targets.alias("t")
     c = counts.alias("c")
-    cond = _same_keys(c, t, gkeys + ["_b"])
+    # Join on the real keys and the bucket; a constant key would be folded away.
+    cond = _same_keys(c, t, keys + ["_b"])
     cand = c.join(t, cond, "inner").select(
         *[F.col(f"c.{k}").alias(k) for k in gkeys], F.col("c._b").alias("_b"), "c._v", "c._n",
         "t._before", "t._k1", "t._k2")
@@ -127,8 +128,8 @@ def with_median(agg: DataFrame, df: DataFrame, keys: list[str], value: str,
     attached by a NULL-safe left join on the keys (NULL when a group has none)."""
     med = median_by(df, keys, value, out)
     if not keys:
-        return agg.withColumn("_all", F.lit(0)).join(
-            med.withColumn("_all", F.lit(0)), "_all", "left").drop("_all")
+        # One overall value: attached as a scalar subquery, not a join.
+        return agg.withColumn(out, med.select(F.max(out)).scalar())
     m = med.alias("m")
     a = agg.alias("a")
     return a.join(m, _same_keys(a, m, keys), "left").select("a.*", F.col(f"m.{out}"))
