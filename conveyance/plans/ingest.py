@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conveyance.operators import quality, staging
-from conveyance.sources import catalogue, lake
+from conveyance.sources import catalogue, csv, lake
 from conveyance.sources.tables import SALES_SOURCE_COLUMNS
 
 RATES_SOURCE_FILE = "boe_iadb_iumabedr.csv"
@@ -117,6 +117,30 @@ def ingest_sales_incremental(spark: SparkSession, lines: DataFrame, years: list[
     return IngestResult(data=None, report=report, status=status_df, written=not any_failed)
 
 
+def ingest_sales_files(spark: SparkSession, paths: str | list[str], raw_root: str,
+                       run_ts: dt.datetime, batch_id: str, on_error: str = "report"
+                       ) -> IngestResult:
+    """Land yearly sales CSV files (``pp-<year>.csv``) into their year partitions.
+
+    The column-count check sees each file's real field counts, so a file with a
+    ragged line fails it. With ``on_error="reject"`` failing files are withheld and
+    the others still land.
+    """
+    read = csv.read_sales_csv(spark, paths)
+    stamped = staging.add_lineage(read.data, run_ts, batch_id, source_column="_file_name")
+    stamped = stamped.select(*SALES_SOURCE_COLUMNS, "_ingested_at", "_source_file", "_batch_id",
+                             "_fields")
+    report = quality.sales_report(quality.sales_file_metrics(stamped, field_count_col="_fields"))
+    landed = stamped.drop("_fields").withColumn("year", file_year("_source_file"))
+    if on_error == "reject":
+        bad = report.where(~F.col("passed") & (F.col("severity") == quality.ERROR))
+        rejected = [r["scope"] for r in bad.select("scope").distinct().collect()]
+        landed = landed.where(~F.col("_source_file").isin(rejected))
+    lake.write_partitions(landed, raw_root, "year")
+    return IngestResult(data=lake.read_partitioned(spark, raw_root), report=report,
+                        extra={"malformed": read.malformed})
+
+
 def prepare_bank_rate(obs: DataFrame, run_ts: dt.datetime, batch_id: str) -> DataFrame:
     """The rate file parsed, incomplete lines dropped and stamped."""
     kept = staging.drop_incomplete(staging.parse_bank_rates(obs))

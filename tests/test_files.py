@@ -91,3 +91,19 @@ def test_failed_publication_keeps_the_previous_table(spark, tmp_path):
     with pytest.raises(Exception):
         lake.publish_table(failing, root)
     assert lake.read_published(spark, root).count() == 3
+
+
+def test_ragged_file_fails_its_column_count_and_can_be_withheld(spark, tmp_path):
+    from conveyance.plans import ingest
+    fields = ["{1}", "100", "2024-01-01 00:00", "P1 1AA", "T", "N", "F", "1", None, "S", None,
+              "T", "D", "C", "A", "A"]
+    good = _write(tmp_path / "in" / "pp-2023.csv", _line(*fields) + "\n")
+    ragged = _write(tmp_path / "in" / "pp-2024.csv",
+                    _line(*fields) + "\n" + _line(*(fields + ["extra"])) + "\n")
+    root = str(tmp_path / "raw")
+    res = ingest.ingest_sales_files(spark, [good, ragged], root, dt.datetime(2025, 1, 1), "b",
+                                    on_error="reject")
+    counts = {r["scope"]: (r["observed"], r["passed"]) for r in res.report.collect()
+              if r["check"] == "column_count"}
+    assert counts == {"pp-2023.csv": (19.0, True), "pp-2024.csv": (20.0, False)}
+    assert lake.list_partition_values(spark, root, "year") == ["2023"]
