@@ -68,58 +68,93 @@ def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
                   [left[k].eqNullSafe(right[k]) for k in keys], F.lit(True))
 
 
-def median_by(df: DataFrame, keys: list[str], value: str, out: str = "median",
-              width: float = MEDIAN_BUCKET_WIDTH) -> DataFrame:
-    """Exact median of ``value`` per group of ``keys``, ignoring NULLs.
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Rows per (group, value) as ``(keys..., _v, _n)``, NULL values included.
+
+    The one pre-aggregation every per-group price figure derives from: it is
+    combined map-side and shuffled by group and value together, so a hot group is
+    spread over many tasks. Coarser groupings re-aggregate it instead of rescanning.
+    """
+    return (df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
+            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+
+
+def coarser_counts(vc: DataFrame, keys: list[str]) -> DataFrame:
+    """Value counts of a finer grouping rolled up to ``keys``."""
+    return vc.groupBy(*keys, "_v").agg(F.sum("_n").alias("_n"))
+
 
-    The mean of the two middle values for even counts; groups without values are
-    absent (join the result back with a left join). Computed as a distributed
-    selection, so no task ever holds a whole group, however hot:
+def summarize_values(vc: DataFrame, keys: list[str],
+                     width: float = MEDIAN_BUCKET_WIDTH) -> DataFrame:
+    """Per group, from value counts: ``rows`` (NULL values included), ``valued``
+    (non-NULL values), ``max_value`` and the exact ``median`` of the values.
 
-    1. count rows per (group, value): map-side combined, shuffled by value too;
-    2. count per (group, log-bucket of width 0.1%) and take running totals over the
-       group's buckets (a window over at most a few thousand buckets);
-    3. keep only the buckets holding the middle ranks and rank the distinct values
+    The median is the mean of the two middle values for even counts and NULL when
+    a group has no values. It is found by a distributed selection, so no task ever
+    holds a whole group, however hot:
+
+    1. count per (group, log-bucket of relative width 0.1%) and take running totals
+       over the group's buckets (a window over at most a few thousand buckets);
+    2. keep only the buckets holding the middle ranks and rank the distinct values
        inside them (a window over the few values of one narrow bucket).
 
-    ``keys`` may be empty for a single overall median. NULL keys form a group.
+    The other figures ride along as window totals, so the result comes out of that
+    one pipeline with no join back. ``keys`` may be empty for one overall row
+    (always returned, with ``rows`` 0 on empty input). NULL keys form a group.
     """
     keys = list(keys)
     gkeys = keys or ["_all"]
-    rows = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
-    if not keys:
-        rows = rows.withColumn("_all", F.lit(0))
-    rows = rows.where(F.col("_v").isNotNull())
-    counts = (rows.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_b", _bucket(F.col("_v"), width)))
-    buckets = counts.groupBy(*gkeys, "_b").agg(F.sum("_n").alias("_bn"))
-    running = Window.partitionBy(*gkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    counts = vc if keys else vc.withColumn("_all", F.lit(0))
+    counts = counts.withColumn("_b", F.when(F.col("_v").isNotNull(), _bucket(F.col("_v"), width)))
+    buckets = counts.groupBy(*gkeys, "_b").agg(F.sum("_n").alias("_bn"),
+                                               F.max("_v").alias("_bmax"))
+    group = Window.partitionBy(*gkeys)
+    running = group.orderBy(F.asc_nulls_first("_b")).rowsBetween(Window.unboundedPreceding, 0)
+    valued_n = F.when(F.col("_b").isNotNull(), F.col("_bn")).otherwise(F.lit(0))
     buckets = buckets.withColumns({
-        "_after": F.sum("_bn").over(running),
-        "_total": F.sum("_bn").over(Window.partitionBy(*gkeys)),
+        "_after": F.sum(valued_n).over(running),
+        "_valued": F.sum(valued_n).over(group),
+        "_rows": F.sum("_bn").over(group),
+        "_max": F.max("_bmax").over(group),
     }).withColumns({
-        "_before": F.col("_after") - F.col("_bn"),
-        "_k1": F.floor((F.col("_total") + 1) / 2),
-        "_k2": F.floor(F.col("_total") / 2) + 1,
+        "_before": F.col("_after") - valued_n,
+        "_k1": F.floor((F.col("_valued") + 1) / 2),
+        "_k2": F.floor(F.col("_valued") / 2) + 1,
     })
-    targets = buckets.where(_rank_in("_k1", "_before", "_after")
+    # The NULL bucket is always kept so that groups without values still appear.
+    targets = buckets.where(F.col("_b").isNull() | _rank_in("_k1", "_before", "_after")
                             | _rank_in("_k2", "_before", "_after")).select(
-        *gkeys, "_b", "_before", "_k1", "_k2")
-    t = targets.alias("t")
-    c = counts.alias("c")
+        *gkeys, "_b", "_before", "_k1", "_k2", "_rows", "_valued", "_max")
+    t, c = targets.alias("t"), counts.alias("c")
     # Join on the real keys and the bucket; a constant key would be folded away.
-    cond = _same_keys(c, t, keys + ["_b"])
-    cand = c.join(t, cond, "inner").select(
-        *[F.col(f"c.{k}").alias(k) for k in gkeys], F.col("c._b").alias("_b"), "c._v", "c._n",
-        "t._before", "t._k1", "t._k2")
+    cand = c.join(t, _same_keys(c, t, keys + ["_b"]), "inner").select(
+        *[F.col(f"t.{k}").alias(k) for k in gkeys], F.col("t._b").alias("_b"), "c._v", "c._n",
+        "t._before", "t._k1", "t._k2", "t._rows", "t._valued", "t._max")
     within = Window.partitionBy(*gkeys, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, 0)
     cand = cand.withColumn("_upto", F.col("_before") + F.sum("_n").over(within))
     cand = cand.withColumn("_from", F.col("_upto") - F.col("_n"))
-    pick1 = F.when(_rank_in("_k1", "_from", "_upto"), F.col("_v"))
-    pick2 = F.when(_rank_in("_k2", "_from", "_upto"), F.col("_v"))
-    med = cand.groupBy(*gkeys).agg(((F.max(pick1) + F.max(pick2)) / 2).alias(out))
-    return med if keys else med.drop("_all")
+    valued_row = F.col("_b").isNotNull()
+    pick1 = F.when(valued_row & _rank_in("_k1", "_from", "_upto"), F.col("_v"))
+    pick2 = F.when(valued_row & _rank_in("_k2", "_from", "_upto"), F.col("_v"))
+    out = cand.groupBy(*gkeys).agg(
+        F.max("_rows").cast("long").alias("rows"), F.max("_valued").cast("long").alias("valued"),
+        F.max("_max").alias("max_value"),
+        ((F.max(pick1) + F.max(pick2)) / 2).alias("median"))
+    if keys:
+        return out
+    # A single overall row, even when there was no input at all.
+    return out.agg(F.coalesce(F.max("rows"), F.lit(0)).cast("long").alias("rows"),
+                   F.coalesce(F.max("valued"), F.lit(0)).cast("long").alias("valued"),
+                   F.max("max_value").alias("max_value"), F.max("median").alias("median"))
+
+
+def median_by(df: DataFrame, keys: list[str], value: str, out: str = "median",
+              width: float = MEDIAN_BUCKET_WIDTH) -> DataFrame:
+    """Exact median of ``value`` per group of ``keys`` (see :func:`summarize_values`);
+    groups without values are absent."""
+    summary = summarize_values(value_counts(df, keys, value), keys, width)
+    return summary.where(F.col("median").isNotNull()).select(*keys, F.col("median").alias(out))
 
 
 def with_median(agg: DataFrame, df: DataFrame, keys: list[str], value: str,

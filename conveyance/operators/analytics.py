@@ -94,16 +94,17 @@ def market_slice_capped(slice_: DataFrame, cap: int = DASHBOARD_ROW_CAP) -> Data
 
 def market_kpis(slice_: DataFrame) -> DataFrame:
     """Median price, number of sales and highest price (prices truncated)."""
-    agg = slice_.agg(F.count(F.lit(1)).alias("sales_count"), F.max("price_paid").alias("_max"))
-    out = stats.with_median(agg, slice_, [], "price_paid", "_median")
-    return out.select(stats.truncate_to_long("_median").alias("median_price"), "sales_count",
-                      stats.truncate_to_long("_max").alias("max_price"))
+    out = stats.summarize_values(stats.value_counts(slice_, [], "price_paid"), [])
+    return out.select(stats.truncate_to_long("median").alias("median_price"),
+                      F.col("rows").alias("sales_count"),
+                      stats.truncate_to_long("max_value").alias("max_price"))
 
 
 def _monthly(slice_: DataFrame) -> DataFrame:
     rows = slice_.withColumn("month", F.date_format("date_of_transfer", "yyyy-MM"))
-    agg = rows.groupBy("month").agg(F.count(F.lit(1)).alias("sales_count"))
-    return stats.with_median(agg, rows, ["month"], "price_paid", "median_price")
+    out = stats.summarize_values(stats.value_counts(rows, ["month"], "price_paid"), ["month"])
+    return out.select("month", F.col("rows").alias("sales_count"),
+                      F.col("median").alias("median_price"))
 
 
 def monthly_median(slice_: DataFrame) -> DataFrame:
@@ -124,9 +125,10 @@ def type_distribution(slice_: DataFrame) -> DataFrame:
 def town_performance(slice_: DataFrame) -> DataFrame:
     """Exact median price and number of priced sales per town (NULL towns dropped)."""
     rows = slice_.where(F.col("town_city").isNotNull())
-    agg = rows.groupBy("town_city").agg(F.count("price_paid").alias("sales_count"))
-    return stats.with_median(agg, rows, ["town_city"], "price_paid", "median_price").select(
-        "town_city", "median_price", "sales_count")
+    out = stats.summarize_values(stats.value_counts(rows, ["town_city"], "price_paid"),
+                                 ["town_city"])
+    return out.select("town_city", F.col("median").alias("median_price"),
+                      F.col("valued").alias("sales_count"))
 
 
 def top_towns(slice_: DataFrame, n: int = TOP_TOWNS) -> DataFrame:
@@ -168,34 +170,36 @@ def median_price_query(star: DataFrame, county: str, year: int = 2024,
     rows = star.where(F.col("county").ilike(county) & year_range("date_of_transfer", year))
     if property_type is not None:
         rows = rows.where(F.col("property_type").ilike(type_pattern(property_type)))
-    agg = rows.agg(F.count(F.lit(1)).alias("sales_count"))
-    out = stats.with_median(agg, rows, [], "price_paid", "_median")
+    out = stats.summarize_values(stats.value_counts(rows, [], "price_paid"), [])
     return out.select(
         F.lit(county).alias("county"),
         F.lit(year).cast("int").alias("year"),
         F.lit(property_type if property_type is not None else ALL_TYPES).alias("property_type"),
-        stats.truncate_to_long("_median").alias("median_price"),
-        "sales_count",
+        stats.truncate_to_long("median").alias("median_price"),
+        F.col("rows").alias("sales_count"),
     )
 
 
 def county_year_medians(star: DataFrame) -> DataFrame:
     """The median-price answer for every (county, year, type) and (county, year).
 
-    The 'All' rows are the roll-up over types; each level's medians are a
-    distributed selection, so a hot county-year is never held by one task.
+    The star is scanned once into counts per (county, year, type, price); the 'All'
+    rows roll those counts up, and each level's medians are a distributed
+    selection, so a hot county-year is never held by one task.
     """
     rows = star.where(F.col("date_of_transfer").isNotNull()).select(
         "county", F.year("date_of_transfer").alias("year"), "property_type", "price_paid")
+    by_type = ["county", "year", "property_type"]
+    fine = stats.value_counts(rows, by_type, "price_paid")
     levels = []
-    for keys in (["county", "year", "property_type"], ["county", "year"]):
-        agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales_count"))
-        level = stats.with_median(agg, rows, keys, "price_paid", "_median")
+    for keys, vc in ((by_type, fine), (["county", "year"], stats.coarser_counts(fine, ["county", "year"]))):
+        level = stats.summarize_values(vc, keys)
         if "property_type" not in keys:
             level = level.withColumn("property_type", F.lit(ALL_TYPES))
         levels.append(level.select(
             "county", F.col("year").cast("int").alias("year"), "property_type",
-            stats.truncate_to_long("_median").alias("median_price"), "sales_count"))
+            stats.truncate_to_long("median").alias("median_price"),
+            F.col("rows").alias("sales_count")))
     return levels[0].unionByName(levels[1])
 
 
@@ -215,9 +219,9 @@ def sales_by_rate_regime(fct: DataFrame, staged_rates: DataFrame) -> DataFrame:
         staged_rates, "rate_date", "rate_value_decimal",
         out_date="_regime", out_value="_regime_rate")
     tagged = tagged.where(F.col("_regime").isNotNull())
-    per_regime = stats.with_median(
-        tagged.groupBy("_regime").agg(F.count(F.lit(1)).alias("sales_count")),
-        tagged, ["_regime"], "price_paid", "median_price")
+    per_regime = stats.summarize_values(
+        stats.value_counts(tagged, ["_regime"], "price_paid"), ["_regime"]).select(
+        "_regime", F.col("rows").alias("sales_count"), F.col("median").alias("median_price"))
     joined = regimes.join(per_regime, regimes["rate_date"] == per_regime["_regime"], "left")
     return joined.select("rate_date", "rate_value_decimal", "period_end",
                          F.coalesce("sales_count", F.lit(0)).cast("long").alias("sales_count"),
