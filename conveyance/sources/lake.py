@@ -18,17 +18,15 @@ from conveyance import workspace
 POINTER = "_CURRENT"
 
 
-def write_partitions(df: DataFrame, root: str, partition_col: str,
-                     files_per_partition: int = 4) -> None:
+def write_partitions(df: DataFrame, root: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only its partitions.
 
-    Rows are spread over ``files_per_partition`` hash buckets within each partition
-    value before the write, so a large partition is written by several tasks and
-    small ones do not fan out into a file per input task. An empty ``df`` changes
-    nothing.
+    The rows are rebalanced on the partition column before the write: adaptive
+    execution splits a partition value that holds a large share of the rows over
+    several tasks and merges small ones, so files come out reasonably sized with
+    no task holding a hot year. An empty ``df`` changes nothing.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    (df.repartition(partition_col, bucket)
+    (df.hint("rebalance", partition_col)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(root))
 
