@@ -256,7 +256,7 @@ def approx_distinct_properties(keyed: DataFrame, lg_config_k: int = 14) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB). ``star`` is the star-rows CTE of ``marts.MART_CTES``.
+# Expected-result SQL (DuckDB). ``star`` is the star-rows CTE of ``marts.MART_CTES``.
 
 
 _MEDIAN = "median(CAST(price_paid AS DOUBLE))"

@@ -149,7 +149,7 @@ class SalesModel:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected-result SQL (DuckDB)
 
 _PROPERTY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in PROPERTY_STATE_COLUMNS)
 

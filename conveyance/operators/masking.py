@@ -36,7 +36,7 @@ def masked_property_view(register: DataFrame, role: str | None) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the 'ANALYST' role
+# Expected-result SQL (DuckDB) for the 'ANALYST' role
 
 MASK_ADDRESS_SQL = """
 SELECT property_sk, '***MASKED***' AS paon, '***MASKED***' AS saon, '***MASKED***' AS street

@@ -235,7 +235,7 @@ def run_staging_tests(staged_sales: DataFrame, staged_rates: DataFrame) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected-result SQL (DuckDB)
 
 _SALES_FILE_METRICS = r"""
 SELECT source_file AS scope, count(*) AS rows,

@@ -143,7 +143,7 @@ def staged_rates_from_obs(obs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their own names)
+# Expected-result SQL (DuckDB, tables as views under their own names)
 
 STAGED_SALES_SQL = r"""
 SELECT

@@ -130,7 +130,7 @@ def busiest_segment(star: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected-result SQL (DuckDB)
 
 _SEGMENT_CTES = f"""
 {MART_CTES},

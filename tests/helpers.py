@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference SQL against Spark results."""
+"""Comparison helpers: DuckDB expected-result SQL against Spark results."""
 
 from __future__ import annotations
 

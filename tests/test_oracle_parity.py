@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from conveyance import queries as q
 from conveyance.operators import analytics, marts, staging
 from tests.helpers import assert_matches_sql
 
-# (query, reference SQL, whether row order is part of the answer)
+# (query, expected-result SQL, whether row order is part of the answer)
 CASES = {
     "stage_sales": (q.stage_sales, staging.STAGE_SALES_SQL, False),
     "stage_rates": (q.stage_rates, staging.STAGE_RATES_SQL, False),
@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     fn, sql, ordered = CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(fn(spark, data_dir), data_dir, sql, ordered)
