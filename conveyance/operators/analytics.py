@@ -372,3 +372,47 @@ FILTER_OPTIONAL_EQUALS_SQL = f"""
 WITH s AS ({STAGED_SALES_SQL})
 SELECT transaction_sk, county, is_new_build FROM s WHERE is_new_build
 """
+
+
+def price_trend_by_area(star: DataFrame, min_sales: int = 5) -> DataFrame:
+    """Year-on-year change of the exact median price per outward code.
+
+    One row per (outward code, year) with sales: the year's median and sales, the
+    previous year with sales for that area, its median, and the percent change when
+    both years have at least ``min_sales`` priced sales (NULL otherwise). Medians come
+    from one value-count pass; the window runs over one area's years only.
+    """
+    rows = star.select("outward_code", F.year("date_of_transfer").alias("year"), "price_paid")
+    keys = ["outward_code", "year"]
+    per_year = stats.summarize_values(stats.value_counts(rows, keys, "price_paid"), keys)
+    by_area = Window.partitionBy("outward_code").orderBy("year")
+    prev = {c: F.lag(c).over(by_area) for c in ("year", "median", "valued")}
+    out = per_year.select(
+        "outward_code", F.col("year").cast("int").alias("year"),
+        F.col("median").alias("median_price"), F.col("valued").alias("sales_count"),
+        prev["year"].cast("int").alias("previous_year"),
+        prev["median"].alias("previous_median_price"),
+        prev["valued"].alias("_prev_valued"))
+    enough = (F.col("sales_count") >= min_sales) & (F.col("_prev_valued") >= min_sales)
+    change = F.lit(100.0) * (F.col("median_price") / F.col("previous_median_price") - F.lit(1.0))
+    return out.select("outward_code", "year", "median_price", "sales_count", "previous_year",
+                      "previous_median_price", F.when(enough, change).alias("change_percent"))
+
+
+PRICE_TREND_BY_AREA_SQL = f"""
+WITH {MART_CTES},
+y AS (
+  SELECT outward_code, CAST(year(date_of_transfer) AS INTEGER) AS year, {_MEDIAN} AS median_price,
+         count(price_paid) AS sales_count
+  FROM star GROUP BY outward_code, year(date_of_transfer)
+),
+l AS (
+  SELECT *, lag(year) OVER w AS previous_year, lag(median_price) OVER w AS previous_median_price,
+         lag(sales_count) OVER w AS prev_count
+  FROM y WINDOW w AS (PARTITION BY outward_code ORDER BY year)
+)
+SELECT outward_code, year, median_price, sales_count, previous_year, previous_median_price,
+       CASE WHEN sales_count >= 5 AND prev_count >= 5
+            THEN 100.0 * (median_price / previous_median_price - 1.0) END AS change_percent
+FROM l
+"""

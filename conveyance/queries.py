@@ -623,3 +623,8 @@ def learned_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = price_model.train_price_model(m.star)
     now = valuation.current_rate(m.staged_rates).select("rate_value_decimal").scalar()
     return price_model.predict_requests(fitted, tables.valuation_requests(spark, data_dir), now)
+
+
+def price_trend_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year change of the median price in every outward code."""
+    return analytics.price_trend_by_area(_model(spark, data_dir).star)
