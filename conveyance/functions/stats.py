@@ -18,19 +18,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_median(c: Column | str) -> Column:
-    """Exact median ignoring NULLs, as an aggregate expression (mean of the two middle
-    values for even counts). For groups of bounded size; :func:`median_by` is the
-    form for groups of any size.
-
-    Spark's ``percentile`` aggregate keeps a value-to-count map per group and merges
-    the maps map-side, so repeated prices cost one entry each and a hot group is
-    pre-combined in every task before the shuffle. Not ``percentile_approx``: the
-    market figures promise an exact answer.
-    """
-    return F.percentile(_col(c).cast("double"), F.lit(0.5))
-
-
 def truncate_to_long(c: Column | str) -> Column:
     """Truncate toward zero, as Python's ``int()`` does."""
     return _col(c).cast("long")

@@ -24,8 +24,6 @@ MEDIAN_PRICE_RANGE = (1_000, 10_000_000)
 RATE_RANGE = (0.0, 20.0)
 EXPECTED_INDEX_COLUMNS = ("v4_0", "time", "uk_only")
 
-REPORT_SCHEMA = ("check string, scope string, column_name string, observed double, "
-                 "severity string, passed boolean")
 REPORT_COLUMNS = ("check", "scope", "column_name", "observed", "severity", "passed")
 
 
