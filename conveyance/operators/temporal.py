@@ -63,7 +63,8 @@ def asof_by_day(left: DataFrame, left_date: str, steps: DataFrame, step_date: st
     days = (bounds["last"] - bounds["first"]).days + 1
     if days <= CALENDAR_BROADCAST_MAX_DAYS:
         calendar = F.broadcast(calendar)
-    lookup = F.least(F.col(left_date), F.lit(bounds["last"]))
+    # ``least`` skips NULLs, so a NULL date must stay NULL explicitly.
+    lookup = F.when(F.col(left_date).isNotNull(), F.least(F.col(left_date), F.lit(bounds["last"])))
     return (left.join(calendar, lookup == F.col("_day"), "left").drop("_day"))
 
 
