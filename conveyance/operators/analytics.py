@@ -168,6 +168,8 @@ def median_price_query(star: DataFrame, county: str, year: int = 2024,
     count includes sales with a NULL price, and the median is NULL without prices.
     """
     rows = star.where(F.col("county").ilike(county) & year_range("date_of_transfer", year))
+    if "sale_year" in star.columns:  # published fact: prune to the year's partition
+        rows = rows.where(F.col("sale_year") == F.lit(year))
     if property_type is not None:
         rows = rows.where(F.col("property_type").ilike(type_pattern(property_type)))
     out = stats.summarize_values(stats.value_counts(rows, [], "price_paid"), [])
