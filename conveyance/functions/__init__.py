@@ -1,0 +1 @@
+"""Column expressions: parsing, cleaning, codes, keys, statistics, formatting, masking."""

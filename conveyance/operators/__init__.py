@@ -1,0 +1 @@
+"""DataFrame operators: staging, temporal joins and history, marts, figures, quality."""

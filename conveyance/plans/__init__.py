@@ -1,0 +1 @@
+"""Multi-step jobs: ingestion, history, transform, refresh, dashboard and serving."""
