@@ -77,6 +77,11 @@ def published_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{version.strip()}" if version else None
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame | None:
+def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The published version of a table, or None; a known ``schema`` skips the
+    footer read that would otherwise infer it."""
     path = published_path(spark, root)
-    return spark.read.parquet(path) if path else None
+    if not path:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
