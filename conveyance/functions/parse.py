@@ -7,6 +7,8 @@ All expressions are built-in Spark functions and stay inside whole-stage codegen
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,12 @@ def sale_date(c: Column | str) -> Column:
 def rate_date(c: Column | str) -> Column:
     """Date of ``d MMM yyyy`` text such as ``2 Aug 2024`` (month in any case)."""
     return F.try_to_date(F.trim(_col(c).cast("string")), RATE_DATE_PATTERN)
+
+
+def timestamp_ntz_literal(ts) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``) that no session time zone
+    can shift: built from its text rather than from a Python datetime, which Spark
+    would read as an instant in the local zone."""
+    if getattr(ts, "tzinfo", None) is not None:
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from conveyance.functions import parse
+
 # Largest day calendar that is broadcast to every task (about 50 MB of rows); a
 # longer series is shuffle-joined instead.
 CALENDAR_BROADCAST_MAX_DAYS = 2_000_000
@@ -112,7 +114,7 @@ def scd2_merge(history: DataFrame | None, incoming: DataFrame, key: str,
     open. A ``run_ts`` at or before an open version's start fails the job. The
     merge is one full outer join on ``key`` against open versions only.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = parse.timestamp_ntz_literal(run_ts)
     data_cols = [c for c in incoming.columns if c != key]
     new_version = incoming.select(
         key, *data_cols, ts.alias(valid_from), F.lit(None).cast("timestamp_ntz").alias(valid_to))

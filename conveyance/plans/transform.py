@@ -13,14 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conveyance.functions import parse
 from conveyance.operators import marts, quality
 from conveyance.operators.marts import SalesModel
 from conveyance.plans import history
 from conveyance.sources import lake
 
-VIEW_NAMES = {"stage_sales": "stage_sales", "stage_rates": "stage_rates"}
-
-
 def _publish_and_count(spark: SparkSession, df: DataFrame, root: str) -> int:
     return spark.read.parquet(lake.publish_table(df, root)).count()
 
@@ -95,12 +93,12 @@ def store_quality_results(checks: DataFrame, table_path: str, run_ts: dt.datetim
 
     Earlier runs' rows are never touched. Returns the appended rows.
     """
-    stamped = checks.select(F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+    stamped = checks.select(parse.timestamp_ntz_literal(run_ts).alias("run_ts"),
                             F.lit(batch_id).alias("batch_id"), *quality.REPORT_COLUMNS)
     stamped.write.mode("append").parquet(table_path)
     spark = checks.sparkSession
     return (spark.read.parquet(table_path)
-            .where((F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
+            .where((F.col("run_ts") == parse.timestamp_ntz_literal(run_ts))
                    & (F.col("batch_id") == F.lit(batch_id))))
 
 

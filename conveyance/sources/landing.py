@@ -58,7 +58,7 @@ def load_landing_table(stamped: DataFrame, table_path: str, load_ts: dt.datetime
     """Append stamped sales lines to the typed landing table; returns what was loaded."""
     loaded = conform_by_name(
         stamped, SALES_LANDING_SCHEMA,
-        {"_loaded_at": F.lit(load_ts).cast("timestamp_ntz")})
+        {"_loaded_at": parse.timestamp_ntz_literal(load_ts)})
     loaded.write.mode("append").parquet(table_path)
     return loaded
 
@@ -89,6 +89,6 @@ def append_with_defaults(register: DataFrame, new_properties: DataFrame, table_p
         "property_nk", "property_type", "old_new", "duration", "paon", "saon", "street",
         "postcode", "town_city", "district", "county",
         F.lit(load_date).alias("valid_from"), F.lit(OPEN_END).alias("valid_to"),
-        F.lit(True).alias("is_current"), F.lit(run_ts).cast("timestamp_ntz").alias("_loaded_at"))
+        F.lit(True).alias("is_current"), parse.timestamp_ntz_literal(run_ts).alias("_loaded_at"))
     rows.write.mode("append").parquet(table_path)
     return rows
