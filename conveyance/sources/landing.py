@@ -92,3 +92,14 @@ def append_with_defaults(register: DataFrame, new_properties: DataFrame, table_p
         F.lit(True).alias("is_current"), parse.timestamp_ntz_literal(run_ts).alias("_loaded_at"))
     rows.write.mode("append").parquet(table_path)
     return rows
+
+
+LOAD_LANDING_TABLES_SQL = f"""
+SELECT transaction_id,
+       CASE WHEN regexp_full_match(trim(price_paid), '[0-9]+')
+            THEN TRY_CAST(trim(price_paid) AS BIGINT) END AS price_paid,
+       {", ".join(SALES_SOURCE_COLUMNS[2:])},
+       TIMESTAMP '2025-01-01 06:00:00' AS _ingested_at, source_file AS _source_file,
+       '20250101T060000' AS _batch_id, TIMESTAMP '2025-01-01 07:00:00' AS _loaded_at
+FROM transfer_records
+"""
