@@ -20,7 +20,7 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
             change |= column[1:] != column[:-1]
         cuts = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts[:-1], cuts[1:]):
-            key = tuple(column[start].item() for column in columns)
+            key = tuple(x.item() if isinstance(x := column[start], np.generic) else x for column in columns)
             if key != last and held:
                 yield last, pa.Table.from_batches(held)
                 held = []

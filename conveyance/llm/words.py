@@ -30,9 +30,10 @@ IS_MARK = np.zeros(256, bool)
 IS_MARK[[k for k in range(128) if not chr(k).isalnum()]] = True
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(fold_case: bool) -> np.ndarray:
     values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * _U(2) + _U(1)
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -42,7 +43,8 @@ def _powers(base: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-_VALUES, _POWERS, _INVERSES = _byte_values(), _powers(_BASE), _powers(_INVERSE)
+ANY_CASE, EXACT_CASE = _byte_values(True), _byte_values(False)
+_POWERS, _INVERSES = _powers(_BASE), _powers(_INVERSE)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -101,16 +103,16 @@ def word_spans(raw: np.ndarray, bounds: np.ndarray,
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def _long_word(raw: np.ndarray) -> int:
+def _long_word(raw: np.ndarray, values: np.ndarray) -> int:
     total, scale = 0, 1
     for at in range(0, len(raw), _BLOCK):
-        part = _VALUES[raw[at:at + _BLOCK]]
+        part = values[raw[at:at + _BLOCK]]
         total += scale * int(np.sum(part * _POWERS[:len(part)], dtype=np.uint64))
         scale = scale * int(_POWERS[_BLOCK]) % (1 << 64)
     return total % (1 << 64)
 
 
-def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = ANY_CASE) -> np.ndarray:
     """The hash of each span of bytes; spans are in order and do not overlap."""
     out = np.empty(len(starts), np.uint64)
     at = 0
@@ -118,10 +120,10 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         low = starts[at]
         stop = int(np.searchsorted(ends, low + _BLOCK, "right"))
         if stop <= at:
-            out[at] = _long_word(raw[low:ends[at]])
+            out[at] = _long_word(raw[low:ends[at]], values)
             at += 1
             continue
-        part = _VALUES[raw[low:ends[stop - 1]]]
+        part = values[raw[low:ends[stop - 1]]]
         part *= _POWERS[:len(part)]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part, out=sums[1:])
