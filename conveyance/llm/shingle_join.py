@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from conveyance.llm import words
+from conveyance.llm.blocks import in_block_pairs
 from conveyance.llm.components import connected_components
 from conveyance.llm.runs import sorted_runs
 from conveyance.llm.stored import stored
@@ -170,7 +171,7 @@ def _fragments(levels):
                     rows[0].append(k)
                     rows[1].append(fragment)
                     rows[2].append(keys[low + cuts[fragment]:low + cuts[fragment + 1]].tobytes())
-            kept = batch.select(["node", "n_shingles", "team", "block", "blocks"]).take(pa.array(rows[0], pa.int64()))
+            kept = batch.select(["node", "n_shingles", "team", "blocks"]).take(pa.array(rows[0], pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(rows[1], pa.int32()), pa.array(rows[2], pa.binary())],
                 names=[*kept.schema.names, "fragment", "keys"])
@@ -265,15 +266,10 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     members = teams.join(classes, "class")
     blocks = members.groupBy("team").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = stored(members.join(blocks, "team").select(
-        "node", "class", "n_shingles", "team", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "candidates")
+    placed = stored(members.join(blocks, "team"), "candidates")
     cut = texts.join(placed, texts["doc_id"] == placed["node"]).drop("doc_id").mapInArrow(
-        _fragments(levels), "node long, n_shingles long, team long, block int, blocks int, fragment int, keys binary")
-    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))"))
-    counted = (cut.withColumn("other", other)
-               .select("team", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                       "fragment", "node", "n_shingles", "keys")
+        _fragments(levels), "node long, n_shingles long, team long, blocks int, fragment int, keys binary")
+    counted = (in_block_pairs(cut, "node").select("team", "i", "j", "fragment", "node", "n_shingles", "keys")
                .repartition("team", "i", "j", "fragment").sortWithinPartitions("team", "i", "j", "fragment")
                .mapInArrow(_count_fragment, "team long, i int, j int, nodes binary, sizes binary, counts binary"))
     links = (counted.repartition("team", "i", "j").sortWithinPartitions("team", "i", "j")
@@ -283,3 +279,9 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     return (docs.join(groups, "class", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """The documents without those that are linked to one with a smaller ``doc_id``."""
+    extra = similar_documents(documents, percent).where("doc_id <> component_id").select("doc_id")
+    return documents.join(extra, documents["doc_id"] == extra["doc_id"], "left_anti")
