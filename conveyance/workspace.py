@@ -51,6 +51,11 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting), e.g. a publication pointer."""
     fs, hpath = _fs(spark, path)
