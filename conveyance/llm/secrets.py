@@ -108,12 +108,11 @@ def find_secrets(documents: DataFrame, model: RandomnessModel, least_ratio: floa
     def spans(found: Column, rank: int) -> Column:
         return F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end")))
 
-    found = whole.withColumn("secrets", F.struct(
-        F.concat(spans(assign, 0), spans(_found("secrets", ACCESS), 1), spans(_found("secrets", HEX), 2)).alias("fixed"),
-        F.filter(_found("secrets", STRING), lambda x: model.score(x["hit"]) >= least_ratio).alias("more")))
-    more = F.filter("secrets.more", lambda x: ~F.exists(
-        "secrets.fixed", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets.fixed", spans(more, 3))))
+    random = F.filter(_found("secrets", STRING), lambda x: model.score(x["hit"]) >= least_ratio)
+    found = whole.withColumn("secrets", F.concat(
+        spans(assign, 0), spans(_found("secrets", ACCESS), 1), spans(_found("secrets", HEX), 2), spans(random, 3)))
+    return found.withColumn("secrets", F.array_sort(F.filter("secrets", lambda x: (x["rank"] < 3) | ~F.exists(
+        "secrets", lambda y: (y["rank"] < 3) & (y["start"] < x["end"]) & (x["start"] < y["end"])))))
 
 
 def span_text(secrets: Column) -> Column:
