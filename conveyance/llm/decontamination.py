@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conveyance.llm import words
+from conveyance.llm.bitmaps import bitmap_of, may_hold
 from conveyance.llm.stored import stored
 
 MASKS = ("111111", "11011011", "1110010111", "101100110011")
 # Words compared on either side of a hit.
 REACH = 64
 SHIFTS = 2
-FILTER_BITS = 24
 
 _U = np.uint64
 
@@ -47,8 +47,8 @@ def _windows(hashes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarr
 
 
 def _emit_seeds(key: str, keep=None):
-    """Rows of seed, ``key``, position in the text and the words around it. ``keep`` holds a bit for each
-    seed worth sending; it only saves work."""
+    """Rows of seed, ``key``, position in the text and the words around it. ``keep`` tells which
+    seeds are worth sending."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             hashes, firsts = words.hash_words(batch.column("text"), words.IS_MARK)
@@ -56,8 +56,7 @@ def _emit_seeds(key: str, keep=None):
             for salt, mask in enumerate(MASKS, 1):
                 seeds, at = _seeds(hashes, firsts, mask, salt)
                 if keep is not None:
-                    place = (seeds >> _U(64 - FILTER_BITS)).astype(np.int64)
-                    wanted = np.flatnonzero((keep.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
+                    wanted = np.flatnonzero(may_hold(keep.value, seeds))
                     # A copy gives a run of hits with nearly the same words around: its ends are enough.
                     place = at[wanted]
                     inner = np.zeros(len(place), bool)
@@ -71,14 +70,6 @@ def _emit_seeds(key: str, keep=None):
     return emit
 
 
-def _mark_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    for batch in batches:
-        bits[(batch.column("seed").to_numpy().view(np.uint64) >> _U(64 - FILTER_BITS)).astype(np.int64)] = True
-    if bits.any():
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-
 def agreement(item: np.ndarray, item_at: int, text: np.ndarray, text_at: int) -> np.ndarray:
     """Which words of ``item`` the text has at the place the hit gives it, or up to ``SHIFTS`` words off."""
     found = np.zeros(len(item), bool)
@@ -119,12 +110,8 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, least_shar
     columns = "seed long, {} long, place long, around binary"
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
                    .mapInArrow(_emit_seeds("item_id"), columns.format("item_id")), "benchmark-seeds")
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    marked = items.select("seed").mapInArrow(_mark_bits, "bits binary")
-    for row in marked.toLocalIterator():  # one array of fixed size at a time
-        bits |= np.frombuffer(row["bits"], np.uint8)
     hits = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(
-        _emit_seeds("doc_id", spark.sparkContext.broadcast(bits)), columns.format("doc_id"))
+        _emit_seeds("doc_id", spark.sparkContext.broadcast(bitmap_of(items.select("seed")))), columns.format("doc_id"))
     joined = hits.join(items.select("seed", "item_id", F.col("place").alias("item_place"),
                                     F.col("around").alias("item_around")), "seed")
     return (joined.select("doc_id", "item_id", "place", "item_place", "around", "item_around")

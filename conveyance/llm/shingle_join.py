@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from conveyance.llm import words
+from conveyance.llm.bitmaps import bitmap_of, may_hold
 from conveyance.llm.blocks import in_block_pairs
 from conveyance.llm.components import connected_components
 from conveyance.llm.runs import sorted_runs
@@ -39,8 +40,8 @@ FEW = 8
 SURE = 3
 SLACK = 0.1
 FRAGMENTS = 4
-BLOCK_TEXTS = 128
-BLOCK_SHINGLES = 1 << 17
+BLOCK_TEXTS = 512
+BLOCK_SHINGLES = 1 << 19
 
 _U = np.uint64
 
@@ -154,30 +155,34 @@ def _candidate_links(rarest: DataFrame, classes: DataFrame, threshold: float) ->
     return pairs.unionByName(stars)
 
 
-def _fragments(levels):
-    """Cut each text's ordered shingles at fixed points of the order."""
+def _fragments(levels, wanted):
+    """Cut the ordered shingles of the texts in ``wanted`` at fixed points of the order."""
     pivots = (np.arange(1, FRAGMENTS) * ((1 << 56) // (FRAGMENTS - 1))).astype(np.uint64)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches):
-            values, bounds, digests = _sets(batch)
-            keys = _ordered(values, bounds, levels.value)
-            rows = [[] for _ in range(3)]
-            wanted = digests == batch.column("class").to_numpy()
-            for k in np.flatnonzero(wanted).tolist():
-                low, high = int(bounds[k]), int(bounds[k + 1])
-                cuts = [0, *np.searchsorted(keys[low:high], pivots).tolist(), high - low]
-                for fragment in range(FRAGMENTS):
-                    rows[0].append(k)
-                    rows[1].append(fragment)
-                    rows[2].append(keys[low + cuts[fragment]:low + cuts[fragment + 1]].tobytes())
-            kept = batch.select(["node", "n_shingles", "team", "blocks"]).take(pa.array(rows[0], pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(rows[1], pa.int32()), pa.array(rows[2], pa.binary())],
-                names=[*kept.schema.names, "fragment", "keys"])
+        for whole in batches:
+            ids = whole.column("doc_id").to_numpy()
+            for batch in words.slices([whole.filter(pa.array(may_hold(wanted.value, words.mix(ids.view(np.uint64)))))]):
+                values, bounds, digests = _sets(batch)
+                keys = _ordered(values, bounds, levels.value)
+                rows = []
+                for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    cuts = [0, *np.searchsorted(keys[low:high], pivots).tolist(), high - low]
+                    rows += [keys[low + a:low + b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                at = pa.array(np.repeat(np.arange(batch.num_rows), FRAGMENTS))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(at), pa.array(digests).take(at),
+                     pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), batch.num_rows)), pa.array(rows, pa.binary())],
+                    names=["node", "class", "fragment", "keys"])
     return emit
 
 
+def _hashed_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column(0).to_numpy().view(np.uint64)
+        yield pa.RecordBatch.from_arrays([pa.array(words.mix(ids).view(np.int64))], names=["hash"])
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many values each two of these sets share."""
     keys = np.concatenate(sets)
@@ -267,8 +272,10 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     blocks = members.groupBy("team").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = stored(members.join(blocks, "team"), "candidates")
-    cut = texts.join(placed, texts["doc_id"] == placed["node"]).drop("doc_id").mapInArrow(
-        _fragments(levels), "node long, n_shingles long, team long, blocks int, fragment int, keys binary")
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        bitmap_of(placed.select("node").mapInArrow(_hashed_ids, "hash long")))
+    cut = (texts.where("doc_id is not null").mapInArrow(
+        _fragments(levels, wanted), "node long, class long, fragment int, keys binary").join(placed, ["node", "class"]))
     counted = (in_block_pairs(cut, "node").select("team", "i", "j", "fragment", "node", "n_shingles", "keys")
                .repartition("team", "i", "j", "fragment").sortWithinPartitions("team", "i", "j", "fragment")
                .mapInArrow(_count_fragment, "team long, i int, j int, nodes binary, sizes binary, counts binary"))
