@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from conveyance.llm.stored import stored
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """The part of a fixed ``folds``-way split that a document belongs to."""
@@ -20,5 +22,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     chosen = (labels.where(F.col(label).isNotNull() & (fold(F.col("doc_id"), 5) != 0))
               .select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(limit))
-    return (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-            .where("text is not null").select("text", "label").dropDuplicates(["text"]))
+    return stored(documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+                  .where("text is not null").select("text", "label").dropDuplicates(["text"]), "labelled")
