@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conveyance.llm import words
+from conveyance.llm.stored import stored
 from conveyance.workspace import folder_exists, fresh_path
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
@@ -95,7 +96,8 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str | None = None,
     cache = cache or fresh_path(spark, "token-counts")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     digest = F.unhex(F.sha2(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), 256))
-    keys = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), digest.alias("digest"))
+    keys = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), digest.alias("digest")),
+                  "text-digests")
 
     def stored_counts() -> DataFrame:
         if not folder_exists(spark, cache):
