@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A price is accepted only when, after trimming spaces, it is ASCII digits only.
-_DIGITS_ONLY = r"^[0-9]+$"
+_DIGITS_ONLY = r"^[0-9]+\z"
 # A plain decimal number with an optional sign, as found in the bank-rate file.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 SALE_DATE_PATTERN = "yyyy-MM-dd[ HH:mm]"
 RATE_DATE_PATTERN = "d MMM yyyy"

@@ -381,7 +381,7 @@ def price_trend_by_area(star: DataFrame, min_sales: int = 5) -> DataFrame:
 
     One row per (outward code, year) with sales: the year's median and sales, the
     previous year with sales for that area, its median, and the percent change when
-    both years have at least ``min_sales`` priced sales (NULL otherwise). Medians come
+    that is the year before and both have at least ``min_sales`` priced sales (NULL otherwise). Medians come
     from one value-count pass; the window runs over one area's years only.
     """
     rows = star.select("outward_code", F.year("date_of_transfer").alias("year"), "price_paid")
@@ -395,7 +395,8 @@ def price_trend_by_area(star: DataFrame, min_sales: int = 5) -> DataFrame:
         prev["year"].cast("int").alias("previous_year"),
         prev["median"].alias("previous_median_price"),
         prev["valued"].alias("_prev_valued"))
-    enough = (F.col("sales_count") >= min_sales) & (F.col("_prev_valued") >= min_sales)
+    enough = ((F.col("sales_count") >= min_sales) & (F.col("_prev_valued") >= min_sales)
+              & (F.col("previous_year") == F.col("year") - 1))
     change = F.lit(100.0) * (F.col("median_price") / F.col("previous_median_price") - F.lit(1.0))
     return out.select("outward_code", "year", "median_price", "sales_count", "previous_year",
                       "previous_median_price", F.when(enough, change).alias("change_percent"))
@@ -414,7 +415,7 @@ l AS (
   FROM y WINDOW w AS (PARTITION BY outward_code ORDER BY year)
 )
 SELECT outward_code, year, median_price, sales_count, previous_year, previous_median_price,
-       CASE WHEN sales_count >= 5 AND prev_count >= 5
+       CASE WHEN sales_count >= 5 AND prev_count >= 5 AND previous_year = year - 1
             THEN 100.0 * (median_price / previous_median_price - 1.0) END AS change_percent
 FROM l
 """

@@ -242,18 +242,20 @@ FROM d
 """
 
 
-def enrich_locations(locations: DataFrame, index_obs: DataFrame, dataset_id: str = "cpx01",
-                     aggid: str = "cpx01.00") -> DataFrame:
-    """Attach to each location the latest published value of a regional index series.
+def enrich_locations(locations: DataFrame, area_obs: DataFrame, national_obs: DataFrame, area_series: str = "hpi",
+                     dataset_id: str = "cpx01", national_series: str = "cpx01.00") -> DataFrame:
+    """Attach to each location its latest index figure.
 
-    The index is matched on the location's outward code against the index's area
-    (``geography``) column; the latest month with a value is taken per area. An
-    area the index does not cover gets NULLs.
+    Takes the last year with a value of the location's outward code, or the last month of
+    the national series where the code has none. ``index_area`` tells which: the outward
+    code or ``national``.
     """
-    series = index_obs.where((F.col("dataset_id") == F.lit(dataset_id))
-                             & (F.col("aggid") == F.lit(aggid)) & F.col("v4_0").isNotNull())
-    latest = series.groupBy(F.col("geography").alias("_area")).agg(
-        F.max(F.struct("time", "v4_0")).alias("_latest"))
-    return (locations.join(latest, locations["outward_code"] == latest["_area"], "left")
-            .select(*LOCATION_COLUMNS, F.col("_latest.time").alias("index_month"),
-                    F.col("_latest.v4_0").alias("index_value")))
+    latest = (area_obs.where((F.col("aggid") == F.lit(area_series)) & F.col("v4_0").isNotNull())
+              .groupBy(F.col("postcode_outward").alias("_area")).agg(F.max(F.struct("time", "v4_0")).alias("_latest")))
+    national = (national_obs.where((F.col("dataset_id") == F.lit(dataset_id)) & F.col("v4_0").isNotNull()
+                                   & (F.col("aggid") == F.lit(national_series)))
+                .agg(F.max(F.struct("time", "v4_0")).alias("_national")))
+    figure = F.coalesce("_latest", "_national")
+    return (locations.join(latest, locations["outward_code"] == latest["_area"], "left").crossJoin(F.broadcast(national))
+            .select(*LOCATION_COLUMNS, F.coalesce("_area", F.when(F.col("_national").isNotNull(), "national")).alias("index_area"),
+                    figure["time"].alias("index_period"), figure["v4_0"].alias("index_value")))

@@ -9,6 +9,8 @@ report rows afterwards; the per-file median is the distributed selection of
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +106,15 @@ def check_median_range(metrics: DataFrame) -> DataFrame:
 
 def sales_report(metrics: DataFrame) -> DataFrame:
     """All sales-file checks: non-empty, column count, null fractions, median range."""
-    return (check_non_empty_sales(metrics).unionByName(check_column_count(metrics))
-            .unionByName(check_null_fraction(metrics)).unionByName(check_median_range(metrics)))
+    lo, hi = MEDIAN_PRICE_RANGE
+    scope, median = F.col("scope"), F.col("median_price")
+    return _report(metrics, [
+        _row("non_empty", scope, None, F.col("rows"), ERROR, F.col("rows") > 0),
+        _row("column_count", scope, None, F.col("width"), ERROR, F.col("width") == F.lit(EXPECTED_SALES_COLUMNS)),
+        *[_row("null_fraction", scope, c, F.col(f"null_{c}"), ERROR, F.col(f"null_{c}") <= F.lit(MAX_NULL_FRACTION))
+          for c in NULL_FRACTION_COLUMNS],
+        _row("median_range", scope, "price_paid", median, WARNING, median.between(lo, hi)),
+    ]).where((F.col("check") != "median_range") | F.col("observed").isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -169,6 +178,29 @@ def index_report(metrics: DataFrame) -> DataFrame:
 # Verdicts
 
 
+@dataclass
+class Validation:
+    """The verdict of each load and, beside it, every check that led to it."""
+
+    verdicts: DataFrame
+    report: DataFrame
+
+
+def validate_sales(metrics: DataFrame) -> Validation:
+    report = sales_report(metrics)
+    return Validation(verdicts(report, "source_file", metrics), report)
+
+
+def validate_rates(metrics: DataFrame) -> Validation:
+    report = rates_report(metrics)
+    return Validation(verdicts(report, "scope", metrics.select(F.lit("rates").alias("scope"), "rows")), report)
+
+
+def validate_index(metrics: DataFrame) -> Validation:
+    report = index_report(metrics)
+    return Validation(verdicts(report, "dataset_id", metrics), report)
+
+
 def verdicts(report: DataFrame, scope_name: str, rows: DataFrame) -> DataFrame:
     """Per scope: row count, failed error and warning checks, and pass/fail.
 

@@ -19,10 +19,10 @@ from conveyance.functions import codes, keys, parse, text
 
 
 def iso_timestamp(run_ts: dt.datetime) -> str:
-    """ISO-8601 text with a UTC offset for a run timestamp (naive means UTC)."""
+    """ISO-8601 text in UTC for a run timestamp (naive means UTC)."""
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
-    return run_ts.isoformat()
+    return run_ts.astimezone(dt.timezone.utc).isoformat()
 
 
 def batch_id_for(run_ts: dt.datetime) -> str:

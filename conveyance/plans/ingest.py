@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conveyance.functions import parse
 from conveyance.operators import quality, staging
 from conveyance.sources import catalogue, csv, lake
 from conveyance.sources.tables import SALES_SOURCE_COLUMNS
@@ -85,7 +86,7 @@ def ingest_sales_incremental(spark: SparkSession, lines: DataFrame, years: list[
     ``written`` is false when any year failed, the job's failure signal.
     """
     wanted = sorted(set(int(y) for y in years))
-    present = {int(v) for v in lake.list_partition_values(spark, raw_root, "year")}
+    present = {int(v) for v in lake.list_partition_values(spark, raw_root, "year") if v.isdigit()}
     to_load = [y for y in wanted if full_refresh or y not in present]
 
     with_year = lines.withColumn("year", file_year())
@@ -120,18 +121,17 @@ def ingest_sales_incremental(spark: SparkSession, lines: DataFrame, years: list[
 def ingest_sales_files(spark: SparkSession, paths: str | list[str], raw_root: str,
                        run_ts: dt.datetime, batch_id: str, on_error: str = "report"
                        ) -> IngestResult:
-    """Land yearly sales CSV files (``pp-<year>.csv``) into their year partitions.
+    """Land yearly sales CSV files (``pp-<year>.csv``) into their year partitions; lines of
+    files with other names are not landed, only checked.
 
     The column-count check sees each file's real field counts, so a file with a
     ragged line fails it. With ``on_error="reject"`` failing files are withheld and
     the others still land.
     """
     read = csv.read_sales_csv(spark, paths)
-    stamped = staging.add_lineage(read.data, run_ts, batch_id, source_column="_file_name")
-    stamped = stamped.select(*SALES_SOURCE_COLUMNS, "_ingested_at", "_source_file", "_batch_id",
-                             "_fields")
+    stamped = stamp_sales_files(read, run_ts, batch_id)
     report = quality.sales_report(quality.sales_file_metrics(stamped, field_count_col="_fields"))
-    landed = stamped.drop("_fields").withColumn("year", file_year("_source_file"))
+    landed = stamped.drop("_fields").withColumn("year", file_year("_source_file")).where("year is not null")
     if on_error == "reject":
         bad = report.where(~F.col("passed") & (F.col("severity") == quality.ERROR))
         rejected = [r["scope"] for r in bad.select("scope").distinct().collect()]
@@ -141,6 +141,33 @@ def ingest_sales_files(spark: SparkSession, paths: str | list[str], raw_root: st
                         extra={"malformed": read.malformed})
 
 
+def stamp_sales_files(read: csv.SalesCsv, run_ts: dt.datetime, batch_id: str) -> DataFrame:
+    """Lines of sales files as read, stamped, with each line's field count in ``_fields``."""
+    stamped = staging.add_lineage(read.data, run_ts, batch_id, source_column="_file_name")
+    return stamped.select(*SALES_SOURCE_COLUMNS, "_ingested_at", "_source_file", "_batch_id", "_fields")
+
+
+def ingest_full_history(spark: SparkSession, paths: str | list[str], raw_root: str,
+                        run_ts: dt.datetime, batch_id: str) -> IngestResult:
+    """Land the single file of all sales, one partition per year of sale.
+
+    Replaces the whole raw dataset. Lines without a usable date have no partition: they go
+    to a folder beside the dataset (``extra["undated"]``, with ``extra["undated_lines"]`` as
+    their number), never into it. ``data`` holds the dataset and these lines together.
+    """
+    stamped = stamp_sales_files(csv.read_sales_csv(spark, paths), run_ts, batch_id)
+    report = quality.sales_report(quality.sales_file_metrics(stamped, field_count_col="_fields"))
+    lines = stamped.drop("_fields").withColumn("year", F.year(parse.sale_date("date_of_transfer")))
+    (lines.where("year is not null").hint("rebalance", "year").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("year").parquet(raw_root))
+    undated_root = f"{raw_root.rstrip('/')}-undated"
+    lines.where("year is null").write.mode("overwrite").parquet(undated_root)
+    undated = spark.read.schema(lines.schema).parquet(undated_root)
+    landed = spark.read.schema(lines.schema).parquet(raw_root)
+    return IngestResult(data=landed.unionByName(undated), report=report,
+                        extra={"undated": undated, "undated_lines": undated.count()})
+
+
 def prepare_bank_rate(obs: DataFrame, run_ts: dt.datetime, batch_id: str) -> DataFrame:
     """The rate file parsed, incomplete lines dropped and stamped."""
     kept = staging.drop_incomplete(staging.parse_bank_rates(obs))

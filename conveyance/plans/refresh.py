@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,7 @@ def monthly_refresh(spark: SparkSession, sales_lines: DataFrame, rate_obs: DataF
             transform.build_marts(spark, model, f"{root}/marts", run_ts)
             status["transform"] = "success"
         except Exception:
+            logging.getLogger(__name__).exception("the transform failed")
             status["transform"] = "failed"
     else:
         status["transform"] = "not_run"

@@ -398,23 +398,19 @@ def run_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail verdict of each yearly sales file from its checks."""
     from conveyance.operators import quality
-    metrics = _sales_metrics(spark, data_dir)
-    return quality.verdicts(quality.sales_report(metrics), "source_file", metrics)
+    return quality.validate_sales(_sales_metrics(spark, data_dir)).verdicts
 
 
 def validate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail verdict of the rate load."""
     from conveyance.operators import quality
-    metrics = quality.rates_metrics(_kept_rates(spark, data_dir))
-    return quality.verdicts(quality.rates_report(metrics), "scope",
-                            metrics.select(F.lit("rates").alias("scope"), "rows"))
+    return quality.validate_rates(quality.rates_metrics(_kept_rates(spark, data_dir))).verdicts
 
 
 def validate_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of each index dataset load (missing columns only warn)."""
     from conveyance.operators import quality
-    metrics = quality.index_metrics(tables.price_index_obs(spark, data_dir))
-    return quality.verdicts(quality.index_report(metrics), "dataset_id", metrics)
+    return quality.validate_index(quality.index_metrics(tables.price_index_obs(spark, data_dir))).verdicts
 
 
 # ---------------------------------------------------------------------------
@@ -609,9 +605,15 @@ def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.market_dashboard(_model(spark, data_dir).star)
 
 
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price index per postcode area from properties that sold more than once."""
+    from conveyance.operators import repeat_sales
+    return repeat_sales.repeat_sales_index(_model(spark, data_dir).staged)
+
+
 def enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location with the latest regional index value for its outward code."""
-    return marts.enrich_locations(_model(spark, data_dir).locations,
+    """Each location with the latest house price figure of its outward code, else the national one."""
+    return marts.enrich_locations(_model(spark, data_dir).locations, tables.area_index_obs(spark, data_dir),
                                   tables.price_index_obs(spark, data_dir))
 
 

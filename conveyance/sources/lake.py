@@ -62,14 +62,23 @@ def replace_partition(df: DataFrame, root: str, key: str, value: str) -> int:
     return int(obs.get["rows"])
 
 
-def publish_table(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write a new version of a whole table, then point readers at it."""
+def publish_table(df: DataFrame, root: str, label: str = "v") -> str:
+    """Write a new version of a whole table, then point readers at it.
+
+    Every attempt writes a folder of its own below ``label``, so what a stopped attempt
+    leaves behind is never in the way of the next.
+    """
     spark = df.sparkSession
-    version = version or f"v={workspace.new_run_id()}"
-    path = f"{root}/{version}"
-    df.write.mode("errorifexists").parquet(path)
+    version = f"{label}/{workspace.new_run_id()}"
+    df.write.mode("errorifexists").parquet(f"{root}/{version}")
     workspace.write_text_file(spark, f"{root}/{POINTER}", version)
-    return path
+    return f"{root}/{version}"
+
+
+def published_label(spark: SparkSession, root: str) -> str | None:
+    """The label that the published version was given, or None."""
+    version = workspace.read_text_file(spark, f"{root}/{POINTER}")
+    return version.strip().split("/")[0] if version else None
 
 
 def published_path(spark: SparkSession, root: str) -> str | None:

@@ -14,6 +14,8 @@ TRANSFER_RECORDS = "transfer_records"
 TRANSFER_UPDATES = "transfer_updates"
 BANK_RATE_OBS = "bank_rate_obs"
 PRICE_INDEX_OBS = "price_index_obs"
+# Yearly figures per outward code.
+AREA_INDEX_OBS = "area_index_obs"
 DATASET_DOCS = "dataset_docs"
 VERSION_DOCS = "version_docs"
 VALUATION_REQUESTS = "valuation_requests"
@@ -27,22 +29,8 @@ SALES_SOURCE_COLUMNS = (
 )
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one row group is read by a single task, which then also runs
-    all the per-row parsing and hashing that follows. When the scan has fewer
-    splits than the default parallelism it is round-robin repartitioned to that
-    many; a large table already has more splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def transfer_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +49,10 @@ def price_index_obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRICE_INDEX_OBS)
 
 
+def area_index_obs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, AREA_INDEX_OBS)
+
+
 def dataset_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DATASET_DOCS)
 

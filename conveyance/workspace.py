@@ -57,13 +57,30 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwriting), e.g. a publication pointer."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    """Write a small marker file, e.g. a publication pointer.
+
+    The text goes to a file of its own that then takes the marker's name in one step, so
+    a stop at any point leaves the old marker or the new one.
+    """
+    draft = f"{path}.{new_run_id()}"
+    fs, hdraft = _fs(spark, draft)
+    out = fs.create(hdraft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    context.rename(hdraft, jvm.org.apache.hadoop.fs.Path(path), options)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from conveyance.functions import parse
 from conveyance.sources import csv, lake
 
 
@@ -50,12 +51,11 @@ def test_rates_csv(spark, tmp_path):
 
 def test_index_csv_keeps_month_text(spark, tmp_path):
     path = _write(tmp_path / "index.csv",
-                  "v4_0,time,uk-only,Geography\n131.7,2024-01,K02000001,K02000001\n,2024-02,K02000001,K02000001\n")
+                  "v4_0,time,uk-only,Geography\n88.25,2019,Q01,12\n,2020,Q01,12\n")
     df = csv.read_index_csv(spark, path)
     assert dict(df.dtypes) == {"v4_0": "double", "time": "string", "uk-only": "string",
                                "Geography": "string"}
-    assert [tuple(r) for r in df.collect()] == [(131.7, "2024-01", "K02000001", "K02000001"),
-                                                 (None, "2024-02", "K02000001", "K02000001")]
+    assert [tuple(r) for r in df.collect()] == [(88.25, "2019", "Q01", "12"), (None, "2020", "Q01", "12")]
 
 
 def test_null_tokens(spark, tmp_path):
@@ -107,3 +107,16 @@ def test_ragged_file_fails_its_column_count_and_can_be_withheld(spark, tmp_path)
               if r["check"] == "column_count"}
     assert counts == {"pp-2023.csv": (19.0, True), "pp-2024.csv": (20.0, False)}
     assert lake.list_partition_values(spark, root, "year") == ["2023"]
+
+
+def test_index_types_do_not_depend_on_the_values(spark, tmp_path):
+    path = _write(tmp_path / "yearly.csv", "v4_0,time,aggid\n,2019,1\n,2020,2\n")
+    df = csv.read_index_csv(spark, path)
+    assert dict(df.dtypes) == {"v4_0": "double", "time": "string", "aggid": "string"}
+    assert [tuple(r) for r in df.collect()] == [(None, "2019", "1"), (None, "2020", "2")]
+
+
+def test_digits_followed_by_a_line_end_are_no_number(spark):
+    row = spark.createDataFrame([("123\n", "1.5\n")], "a string, b string").select(
+        parse.digits_to_long("a"), parse.number_to_double("b")).first()
+    assert tuple(row) == (None, None)

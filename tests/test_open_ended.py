@@ -46,11 +46,20 @@ def test_enrichment_takes_the_latest_value_of_the_area(spark):
         [("k1", "QA1 1AA", "QA1", "T", None, "D", "C"), ("k2", "QB2 2BB", "QB2", "T", None, "D", "C")],
         "location_sk string, postcode string, outward_code string, town_city string, "
         "locality string, district string, county string")
-    # A made-up regional series for one outward code, with a suppressed last month.
-    index = spark.createDataFrame(
-        [("cpx01", 100.0, "QA1", "2024-01", "cpx01.00"), ("cpx01", 101.5, "QA1", "2024-02", "cpx01.00"),
-         ("cpx01", None, "QA1", "2024-03", "cpx01.00"), ("cpx01", 99.0, "QA1", "2024-04", "cpx01.01")],
-        "dataset_id string, v4_0 double, geography string, time string, aggid string")
-    got = {r["outward_code"]: (r["index_month"], r["index_value"])
-           for r in marts.enrich_locations(locations, index).collect()}
-    assert got == {"QA1": ("2024-02", 101.5), "QB2": (None, None)}
+    # Made-up figures: one outward code with a suppressed last year, and the national series.
+    areas = spark.createDataFrame(
+        [("QA1", 100.0, "2022", "hpi"), ("QA1", 101.5, "2023", "hpi"), ("QA1", None, "2024", "hpi"), ("QA1", 7.0, "2024", "pop")],
+        "postcode_outward string, v4_0 double, time string, aggid string")
+    national = spark.createDataFrame([("cpx01", 120.0, "2024-02", "cpx01.00"), ("cpx01", None, "2024-03", "cpx01.00")],
+                                     "dataset_id string, v4_0 double, time string, aggid string")
+    got = {r["outward_code"]: (r["index_area"], r["index_period"], r["index_value"])
+           for r in marts.enrich_locations(locations, areas, national).collect()}
+    assert got == {"QA1": ("QA1", "2023", 101.5), "QB2": ("national", "2024-02", 120.0)}
+
+
+def test_yearly_change_needs_the_year_before(spark):
+    rows = [("QA1", f"{year}-05-01", price) for year, price in ((2018, 100), (2019, 110), (2021, 220)) for _ in range(5)]
+    star = spark.createDataFrame(rows, "outward_code string, date_of_transfer string, price_paid int").selectExpr(
+        "outward_code", "cast(date_of_transfer as date) as date_of_transfer", "price_paid")
+    got = {r["year"]: r["change_percent"] for r in analytics.price_trend_by_area(star).collect()}
+    assert abs(got.pop(2019) - 10) < 1e-9 and got == {2018: None, 2021: None}
