@@ -29,8 +29,8 @@ PRIOR_PAIRS = 10.0
 def labelled_strings(documents: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``string`` and ``is_random``: words of at most ``limit`` documents as ordinary strings, and their
     digests in base64 as random ones."""
-    sample = (documents.select("doc_id", "text").where("text is not null")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    chosen = (documents.select(F.col("doc_id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(limit))
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"))
     ordinary = (sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("string"))
                 .distinct())
     return ordinary.select(F.explode(F.array(
