@@ -155,6 +155,18 @@ def _candidate_links(rarest: DataFrame, classes: DataFrame, threshold: float) ->
     return pairs.unionByName(stars)
 
 
+def _pack(keys: np.ndarray) -> bytes:
+    """Six bytes a key: enough to tell the shingles of two blocks apart within a fragment."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    raw = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+    keys = np.zeros((len(raw), 8), np.uint8)
+    keys[:, :6] = raw
+    return keys.view(np.uint64).ravel()
+
+
 def _fragments(levels, wanted):
     """Cut the ordered shingles of the texts in ``wanted`` at fixed points of the order."""
     pivots = (np.arange(1, FRAGMENTS) * ((1 << 56) // (FRAGMENTS - 1))).astype(np.uint64)
@@ -168,7 +180,7 @@ def _fragments(levels, wanted):
                 rows = []
                 for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     cuts = [0, *np.searchsorted(keys[low:high], pivots).tolist(), high - low]
-                    rows += [keys[low + a:low + b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                    rows += [_pack(keys[low + a:low + b]) for a, b in zip(cuts[:-1], cuts[1:])]
                 at = pa.array(np.repeat(np.arange(batch.num_rows), FRAGMENTS))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(at), pa.array(digests).take(at),
@@ -209,7 +221,7 @@ def _count_fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for (team, i, j, _), run in sorted_runs(batches, ["team", "i", "j", "fragment"]):
         order = np.argsort(nodes := run.column("node").to_numpy(), kind="stable")
         keys = run.column("keys").combine_chunks()
-        counts = overlaps([np.frombuffer(keys[int(k)].as_buffer(), np.uint64) for k in order])
+        counts = overlaps([_unpack(keys[int(k)]) for k in order])
         kind = np.min_scalar_type(int(counts.max(initial=0)))
         yield pa.RecordBatch.from_pydict({
             "team": [team], "i": pa.array([i], pa.int32()), "j": pa.array([j], pa.int32()),
