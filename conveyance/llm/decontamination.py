@@ -122,6 +122,12 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, least_shar
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no copy of a benchmark item."""
-    found = contaminated_passages(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    """The documents that hold no copy of a benchmark item, with all their columns.
+
+    Texts are told apart by what they hold, so null and repeated ids do no harm. Null and empty
+    texts and repeated rows stay.
+    """
+    content = F.xxhash64(documents["text"])
+    found = (contaminated_passages(documents.select(content.alias("doc_id"), "text"), benchmark)
+             .select(F.col("doc_id").alias("found")).distinct())
+    return documents.join(found, content == found["found"], "left_anti")

@@ -56,11 +56,15 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, budget: float = B
                     F.least("most", F.coalesce(F.col("level") * F.col("weight"), F.col("most"))).alias("target")))
 
 
-def _queued(sizes: DataFrame, seed: int) -> DataFrame:
+def _turn(documents: DataFrame, seed: int) -> Column:
+    """A document's place in the shuffled queue; only rows with equal id, source and text share one."""
+    return F.xxhash64(F.lit(seed), *(F.coalesce(documents[c].cast("string"), F.lit("")) for c in ("doc_id", "source", "text")))
+
+
+def _queued(sizes: DataFrame) -> DataFrame:
     """Each document's finish time in its source's first pass. The running sum of a queue is that of
     its parts, plus one within the part."""
-    hashed = F.xxhash64(F.lit(seed), "doc_id")
-    placed = sizes.withColumn("turn", hashed).withColumn("part", F.pmod(F.shiftrightunsigned("turn", 20), F.lit(PARTS)))
+    placed = sizes.withColumn("part", F.pmod(F.shiftrightunsigned("turn", 20), F.lit(PARTS)))
     parts = placed.groupBy("source_rank", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source_rank").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source_rank", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("before"))
@@ -84,13 +88,14 @@ def fair_mix(documents: DataFrame, weights: tuple = WEIGHTS, budget: float = BUD
 
     Reads ``doc_id``, ``text`` and ``source``. Returns one row per document: ``doc_id``, ``source``,
     ``size`` (words; 0 for a null text), ``source_size``, ``target`` (its source's), ``times`` and
-    ``taken`` (words the mix takes, repeats counted). Reruns agree. Texts without words are taken 0 times.
+    ``taken`` (words the mix takes, repeats counted), then ``finish`` and ``turn``, its places in the
+    mix and in its queue. Reruns agree. Texts without words are taken 0 times.
     """
     sizes = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                                    count_words("text").alias("size")), "sizes")
+                                    count_words("text").alias("size"), _turn(documents, seed).alias("turn")), "sizes")
     targets = stored(source_targets(sizes, weights, budget, most_passes), "targets")
     ranked = sizes.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select("d.*", "t.source_rank", "t.source_size", "t.target")
-    queued = stored(_queued(ranked, seed), "queued")
+    queued = stored(_queued(ranked), "queued")
     passes = _passes(queued, most_passes).withColumn("slice", F.least(F.floor(F.col("finish") * PARTS), F.lit(2 * PARTS)))
     # The slices range-partition the finish times. The budget ends in one of them, and only there
     # does the exact order of documents matter.
@@ -115,14 +120,19 @@ def fair_mix(documents: DataFrame, weights: tuple = WEIGHTS, budget: float = BUD
 def _with_words(queued: DataFrame, times: Column) -> DataFrame:
     return (queued.withColumn("times", times.cast("int"))
             .select("doc_id", "source", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"),
-                    "finish"))
+                    "finish", "turn"))
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, range-sorted by finish time."""
-    mix = fair_mix(documents, **options).where("times > 0")
-    chosen = mix.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("pass"), "finish",
-                        (F.col("source_size") / F.col("target")).alias("round"))
-    joined = documents.join(chosen, documents["doc_id"] == chosen["doc_id"])
-    return (joined.select(*(documents[c] for c in documents.columns), (chosen["finish"] + chosen["pass"] * chosen["round"]).alias("_finish"))
-            .orderBy("_finish").drop("_finish"))
+def mixed_documents(documents: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, range-sorted by finish time.
+
+    Rows that repeat id, source and text are each taken as often as the first of them. Rows
+    without an id take part like all others.
+    """
+    mix = fair_mix(documents, seed=seed, **options).where("times > 0").groupBy("turn").agg(
+        F.max("times").alias("times"), F.min("finish").alias("finish"),
+        F.first(F.col("source_size") / F.col("target")).alias("round"))
+    chosen = mix.select("turn", F.explode(F.expr(
+        "transform(sequence(0, times - 1), k -> finish + k * round)")).alias("finish"))
+    return (documents.join(chosen, _turn(documents, seed) == chosen["turn"]).orderBy(chosen["finish"])
+            .select(*(documents[c] for c in documents.columns)))

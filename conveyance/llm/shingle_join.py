@@ -301,6 +301,11 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents without those that are linked to one with a smaller ``doc_id``."""
+    """One document of each group of near copies, the one with the smallest ``doc_id``, and all others.
+
+    Of rows that repeat a ``doc_id`` and its text one stays. Rows without a ``doc_id`` are all kept.
+    """
     extra = similar_documents(documents, percent).where("doc_id <> component_id").select("doc_id")
-    return documents.join(extra, documents["doc_id"] == extra["doc_id"], "left_anti")
+    named = documents.where(documents["doc_id"].isNotNull())
+    return (named.join(extra, named["doc_id"] == extra["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+            .unionByName(documents.where(documents["doc_id"].isNull())))

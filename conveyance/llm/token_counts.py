@@ -96,8 +96,8 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str | None = None,
     cache = cache or fresh_path(spark, "token-counts")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     digest = F.unhex(F.sha2(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), 256))
-    keys = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), digest.alias("digest")),
-                  "text-digests")
+    keys = stored(texts.select("doc_id", F.xxhash64("text").alias("content"), F.octet_length("text").cast("long").alias("n_bytes"),
+                               digest.alias("digest")), "text-digests")
 
     def stored_counts() -> DataFrame:
         if not folder_exists(spark, cache):
@@ -112,9 +112,11 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str | None = None,
                 [batch.column("digest"), pa.array([version] * batch.num_rows, pa.string()),
                  pa.array(counter.count(batch.column("text")))], names=["digest", "tokenizer", "n_tokens"])
 
-    missing = (keys.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("chosen"))
+    # One row speaks for each missing digest. Ids may be null or repeat, so its text's hash names it too.
+    missing = (keys.groupBy("digest").agg(F.min(F.struct("doc_id", "content")).alias("chosen"))
                .join(stored_counts(), "digest", "left_anti"))
-    (texts.join(missing.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("chosen")))
+    (texts.join(missing.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("chosen.doc_id"))
+                & (F.xxhash64("text") == F.col("chosen.content")))
      .select("digest", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache))
     return keys.join(stored_counts(), "digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > most_tokens).alias("over_limit"))

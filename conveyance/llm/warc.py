@@ -91,10 +91,6 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
-def _one_line(text: str | None) -> str:
-    return " ".join((text or "").split())
-
-
 def _page_record(page: int | None, url: str | None, payload: bytes, first: int | None) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",

@@ -33,6 +33,6 @@ def test_copies_with_changed_words_are_found(spark):
     assert found - expected <= {(d, i) for d, i in found if d % 4 == 0}
     assert len(expected - found) <= 0.02 * len(expected)
     kept = without_contaminated(frame, benchmark)
-    assert kept.columns == frame.columns and kept.count() == len(docs) - len({d for d, _ in found}) - 1
+    assert kept.columns == frame.columns and kept.count() == len(docs) - len({d for d, _ in found}) - 2
     assert contaminated_passages(frame, benchmark.limit(0)).count() == 0
     assert contaminated_passages(frame.limit(0), benchmark).count() == 0

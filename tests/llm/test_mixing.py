@@ -47,8 +47,16 @@ def test_documents_come_as_often_as_taken(spark):
     _, docs = made_up_docs(spark)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    counts = {r["doc_id"]: r["count"] for r in mixed.where("doc_id is not null").groupBy("doc_id").count().collect()}
-    assert counts == {r["doc_id"]: r["times"] for r in fair_mix(docs).collect() if r["times"] and r["doc_id"] is not None}
+    counts = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert counts == {r["doc_id"]: r["times"] for r in fair_mix(docs).collect() if r["times"]}
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(1, "a b", "x", 1.0)] * 3 + [(1, "c d e", "x", 1.0), (None, "f", "x", 1.0), (None, "g h", None, 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, finish double")
+    mixed = mixed_documents(docs, budget=2.0)
+    assert mixed.columns == docs.columns
+    assert sorted(map(str, mixed.collect())) == sorted(str(r) for r in docs.collect() for _ in range(2))
 
 
 def test_nothing_to_mix(spark):

@@ -3,7 +3,7 @@
 import random
 import re
 
-from conveyance.llm.shingle_join import similar_documents
+from conveyance.llm.shingle_join import one_of_each_group, similar_documents
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id string"
 
@@ -71,3 +71,15 @@ def test_odd_texts(spark):
 
 def test_no_rows(spark):
     assert found_by_join(spark, []) == {}
+
+
+def test_one_of_each_group_stays(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(3, text), (2, text + " more"), (5, text), (5, text), (8, "other words"), (8, "other words"), (9, None), (9, None),
+            (10, ""), (None, text), (None, "no id")]
+    docs = spark.createDataFrame([(d, t, "x", None) for d, t in rows], SCHEMA)
+    kept = one_of_each_group(docs)
+    assert kept.schema == docs.schema
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted(
+        [(2, text + " more"), (8, "other words"), (9, ""), (10, ""), (0, text), (0, "no id")])
+    assert one_of_each_group(docs.limit(0)).count() == 0

@@ -32,3 +32,11 @@ def test_cache_is_read_and_only_gets_new_texts(spark, scratch):
     rows = count_tokens(docs("three", "four", "four"), PATH, cache).collect()
     assert len(rows) == 3 and spark.read.parquet(cache).count() == 3
     assert count_tokens(docs("x").limit(0), PATH, cache).count() == 0
+
+
+def test_ids_may_repeat_or_be_missing(spark):
+    texts = ["one", "one two", "one two three", "one two three four"]
+    docs = spark.createDataFrame([(7, texts[0]), (7, texts[1]), (7, texts[1]), (None, texts[2]), (None, texts[3])], "doc_id long, text string")
+    rows = count_tokens(docs, PATH).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_tokens"]) for r in rows) == [
+        (0, 13, 3), (0, 18, 4), (7, 3, 1), (7, 7, 2), (7, 7, 2)]
