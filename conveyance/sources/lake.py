@@ -62,15 +62,20 @@ def replace_partition(df: DataFrame, root: str, key: str, value: str) -> int:
     return int(obs.get["rows"])
 
 
-def publish_table(df: DataFrame, root: str, label: str = "v") -> str:
+def publish_table(df: DataFrame, root: str, label: str = "v", partition_by: str | None = None) -> str:
     """Write a new version of a whole table, then point readers at it.
 
     Every attempt writes a folder of its own below ``label``, so what a stopped attempt
-    leaves behind is never in the way of the next.
+    leaves behind is never in the way of the next. ``partition_by`` gives each value of a
+    column a folder within it, of evenly sized files.
     """
     spark = df.sparkSession
     version = f"{label}/{workspace.new_run_id()}"
-    df.write.mode("errorifexists").parquet(f"{root}/{version}")
+    if partition_by:
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        writer = df.write
+    writer.mode("errorifexists").parquet(f"{root}/{version}")
     workspace.write_text_file(spark, f"{root}/{POINTER}", version)
     return f"{root}/{version}"
 
@@ -83,7 +88,7 @@ def published_label(spark: SparkSession, root: str) -> str | None:
 
 def published_path(spark: SparkSession, root: str) -> str | None:
     version = workspace.read_text_file(spark, f"{root}/{POINTER}")
-    return f"{root}/{version.strip()}" if version else None
+    return f"{root}/{version.split()[0]}" if version else None
 
 
 def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
