@@ -1,68 +1,30 @@
-"""Serving the market questions from published star tables instead of raw lines.
+"""Serving the market questions from a published table instead of raw lines.
 
-``publish_star`` writes, once per refresh, the sales fact partitioned by sale year,
-the one-row-per-postcode locations and the current property versions, as one new
-version behind a pointer. ``open_star`` reads the published version back as a model
-whose ``star`` is what every market figure starts from, so a question scans the
-fact once (pruned to the years it asks about) instead of rebuilding the star from
-the raw lines.
+``publish_star`` writes, once per refresh, every sale with its place, its property's type and
+the bank rate, partitioned by sale year, as one new version behind a pointer. ``open_star``
+reads the published version. Every market figure starts from there, so a question is one
+scan of the columns and years it asks about, without a join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conveyance import workspace
-from conveyance.operators import marts
 from conveyance.operators.marts import SalesModel
 from conveyance.sources import lake
 
 
 def publish_star(model: SalesModel, root: str) -> str:
-    """Write the fact (partitioned by ``sale_year``), locations and current properties
-    as a new version under ``root`` and point readers at it; returns its path."""
-    spark = model.raw_sales.sparkSession
-    version = f"v={workspace.new_run_id()}"
-    path = f"{root}/{version}"
-    fct = model.fct.withColumn("sale_year", F.year("date_of_transfer"))
-    (fct.hint("rebalance", "sale_year").write.mode("errorifexists")
-        .partitionBy("sale_year").parquet(f"{path}/fct"))
-    model.locations.write.mode("errorifexists").parquet(f"{path}/locations")
-    model.properties.write.mode("errorifexists").parquet(f"{path}/properties")
-    workspace.write_text_file(spark, f"{root}/{lake.POINTER}", version)
-    return path
-
-
-@dataclass
-class PublishedStar:
-    """The published star tables of one version."""
-
-    spark: SparkSession
-    path: str
-
-    @cached_property
-    def fct(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/fct")
-
-    @cached_property
-    def locations(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/locations")
-
-    @cached_property
-    def properties(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/properties")
-
-    @cached_property
-    def star(self) -> DataFrame:
-        return marts.star_rows(self.fct, self.locations, self.properties)
+    """Write the star's rows with their ``sale_year`` as a new version under ``root`` and point
+    readers at it; returns its path."""
+    return lake.publish_table(model.star.withColumn("sale_year", F.year("date_of_transfer")), root,
+                              partition_by="sale_year")
 
 
-def open_star(spark: SparkSession, root: str) -> PublishedStar:
-    path = lake.published_path(spark, root)
-    if path is None:
+def open_star(spark: SparkSession, root: str) -> DataFrame:
+    """The published star rows."""
+    star = lake.read_published(spark, root)
+    if star is None:
         raise FileNotFoundError(f"no published star under {root}")
-    return PublishedStar(spark, path)
+    return star

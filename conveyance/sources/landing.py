@@ -22,7 +22,10 @@ def iso_text_to_utc_ntz(c: Column) -> Column:
     """ISO-8601 text with a UTC offset (as the lineage stamp writes it) to its UTC
     wall time as ``timestamp_ntz``; unreadable text is NULL."""
     local = F.regexp_extract(c, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?)", 1)
-    return F.nullif(local, F.lit("")).try_cast("timestamp_ntz")
+    sign, hours, minutes = (F.regexp_extract(c, r":\d{2}(?:\.\d+)?([+-])(\d{2}):?(\d{2})$", k) for k in (1, 2, 3))
+    ahead = F.coalesce(hours.try_cast("int") * 60 + minutes.try_cast("int"), F.lit(0))
+    return F.timestamp_add("MINUTE", F.when(sign == "-", ahead).otherwise(-ahead),
+                           F.nullif(local, F.lit("")).try_cast("timestamp_ntz"))
 
 
 def _typed(c: Column, target_type: str) -> Column:
