@@ -167,25 +167,34 @@ def _unpack(packed: pa.Scalar) -> np.ndarray:
     return keys.view(np.uint64).ravel()
 
 
-def _fragments(levels, wanted):
-    """Cut the ordered shingles of the texts in ``wanted`` at fixed points of the order."""
+def _candidate_texts(wanted):
+    """The texts whose ids may be in ``wanted``."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_hold(wanted.value, words.mix(ids)))).rename_columns(["node", "text"])
+    return emit
+
+
+def _fragments(levels):
+    """Cut the ordered shingles of each text at fixed points of the order."""
     pivots = (np.arange(1, FRAGMENTS) * ((1 << 56) // (FRAGMENTS - 1))).astype(np.uint64)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            ids = whole.column("doc_id").to_numpy()
-            for batch in words.slices([whole.filter(pa.array(may_hold(wanted.value, words.mix(ids.view(np.uint64)))))]):
-                values, bounds, digests = _sets(batch)
-                keys = _ordered(values, bounds, levels.value)
-                rows = []
-                for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                    cuts = [0, *np.searchsorted(keys[low:high], pivots).tolist(), high - low]
-                    rows += [_pack(keys[low + a:low + b]) for a, b in zip(cuts[:-1], cuts[1:])]
-                at = pa.array(np.repeat(np.arange(batch.num_rows), FRAGMENTS))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(at), pa.array(digests).take(at),
-                     pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), batch.num_rows)), pa.array(rows, pa.binary())],
-                    names=["node", "class", "fragment", "keys"])
+        for batch in words.slices(batches):
+            values, bounds, digests = _sets(batch)
+            keys = _ordered(values, bounds, levels.value)
+            # Of texts that repeat an id, each belongs to the class with its own digest.
+            own = np.flatnonzero(digests == batch.column("class").to_numpy())
+            rows = []
+            for low, high in zip(bounds[own].tolist(), bounds[own + 1].tolist()):
+                cuts = [0, *np.searchsorted(keys[low:high], pivots).tolist(), high - low]
+                rows += [_pack(keys[low + a:low + b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            at = pa.array(np.repeat(own, FRAGMENTS))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(at) for c in ("team", "blocks", "node", "n_shingles")),
+                 pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(own))), pa.array(rows, pa.binary())],
+                names=["team", "blocks", "node", "n_shingles", "fragment", "keys"])
     return emit
 
 
@@ -286,8 +295,10 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     placed = stored(members.join(blocks, "team"), "candidates")
     wanted = texts.sparkSession.sparkContext.broadcast(
         bitmap_of(placed.select("node").mapInArrow(_hashed_ids, "hash long")))
-    cut = (texts.where("doc_id is not null").mapInArrow(
-        _fragments(levels, wanted), "node long, class long, fragment int, keys binary").join(placed, ["node", "class"]))
+    # Texts meet their groups as they are: compressed, they take half the room of their shingles.
+    cut = (texts.where("doc_id is not null").mapInArrow(_candidate_texts(wanted), "node long, text string")
+           .join(placed, "node").mapInArrow(
+               _fragments(levels), "team long, blocks int, node long, n_shingles long, fragment int, keys binary"))
     counted = (in_block_pairs(cut, "node").select("team", "i", "j", "fragment", "node", "n_shingles", "keys")
                .repartition("team", "i", "j", "fragment").sortWithinPartitions("team", "i", "j", "fragment")
                .mapInArrow(_count_fragment, "team long, i int, j int, nodes binary, sizes binary, counts binary"))
