@@ -599,6 +599,29 @@ def apply_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def revise_published_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County and year medians before and after the monthly change files, published anew."""
+    from conveyance import workspace
+    from conveyance.operators import updates
+    from conveyance.plans import revisions
+    start = updates.current_sales(tables.transfer_records(spark, data_dir))
+    return revisions.revise_medians(spark, workspace.fresh_path(spark, "medians"), start,
+                                    tables.transfer_updates(spark, data_dir))
+
+
+def merge_split_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct address with one common key for all spellings of its property."""
+    from conveyance.operators import addresses
+    return addresses.merge_split_properties(_model(spark, data_dir).staged)
+
+
+def rate_sensitivity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far estimates from earlier comparables lie from actual prices, by year and type."""
+    from conveyance.operators import backtest
+    m = _model(spark, data_dir)
+    return backtest.rate_sensitivity_backtest(m.staged, m.staged_rates)
+
+
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every national dashboard figure as one long-form table."""
     from conveyance.plans import dashboard
