@@ -24,6 +24,8 @@ MASKS = ("111111", "11011011", "1110010111", "101100110011")
 # Words compared on either side of a hit.
 REACH = 64
 SHIFTS = 2
+# Hits sent at once: bounds the memory that the words around them take.
+ROWS = 1 << 13
 
 _U = np.uint64
 
@@ -57,16 +59,21 @@ def _emit_seeds(key: str, keep=None):
                 seeds, at = _seeds(hashes, firsts, mask, salt)
                 if keep is not None:
                     wanted = np.flatnonzero(may_hold(keep.value, seeds))
-                    # A copy gives a run of hits with nearly the same words around: its ends are enough.
-                    place = at[wanted]
-                    inner = np.zeros(len(place), bool)
-                    inner[1:-1] = (place[2:] - place[:-2] == 2) & (owner[place[2:]] == owner[place[:-2]])
-                    seeds, at = seeds[wanted[~inner]], place[~inner]
-                text = owner[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(seeds.view(np.int64)), batch.column(key).take(pa.array(text)),
-                     pa.array(at - firsts[text]), pa.array(_windows(hashes, at, firsts[text], firsts[text + 1]), pa.binary())],
-                    names=["seed", key, "place", "around"])
+                    seeds, at = seeds[wanted], at[wanted]
+                for low in range(0, len(at), ROWS):
+                    part = at[low:low + ROWS]
+                    text = owner[part]
+                    place = part - firsts[text]
+                    around = _windows(hashes, part, firsts[text], firsts[text + 1])
+                    # In text that repeats itself many hits see the same words: the first speaks for all.
+                    seen = dict(zip(zip(text[::-1].tolist(), seeds[low:low + ROWS][::-1].tolist(),
+                                        np.minimum(place, REACH)[::-1].tolist(), around[::-1]),
+                                    range(len(part) - 1, -1, -1)))
+                    rows = np.sort(np.fromiter(seen.values(), np.int64, len(seen)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(seeds[low + rows].view(np.int64)), batch.column(key).take(pa.array(text[rows])),
+                         pa.array(place[rows]), pa.array([around[k] for k in rows.tolist()], pa.binary())],
+                        names=["seed", key, "place", "around"])
     return emit
 
 

@@ -36,3 +36,13 @@ def test_copies_with_changed_words_are_found(spark):
     assert kept.columns == frame.columns and kept.count() == len(docs) - len({d for d, _ in found}) - 2
     assert contaminated_passages(frame, benchmark.limit(0)).count() == 0
     assert contaminated_passages(frame.limit(0), benchmark).count() == 0
+
+
+def test_exact_excerpts_of_a_long_item_are_found(spark):
+    item = [f"w{k}" for k in range(1000)]
+    docs = [(1, item[100:900]), (2, ["before"] * 70 + item[437:537] + ["after"] * 70), (3, item[300:340] + ["other"] * 200)]
+    found = contaminated_passages(
+        spark.createDataFrame([(k, " ".join(t)) for k, t in docs], "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 7), (2, 7)}
+    assert {r["doc_id"]: r["share"] for r in found}[1] == 1.0
