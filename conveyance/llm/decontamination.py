@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conveyance.llm import words
-from conveyance.llm.bitmaps import bitmap_of, may_hold
+from conveyance.llm.bitmaps import bitmap_of, may_hold, size_for
 from conveyance.llm.stored import stored
 
 MASKS = ("111111", "11011011", "1110010111", "101100110011")
@@ -26,6 +26,8 @@ REACH = 64
 SHIFTS = 2
 # Hits sent at once: bounds the memory that the words around them take.
 ROWS = 1 << 13
+# Bits that the filter keeps for each seed; with a size that follows the benchmark, few others pass.
+PROBES = 4
 
 _U = np.uint64
 
@@ -58,7 +60,7 @@ def _emit_seeds(key: str, keep=None):
             for salt, mask in enumerate(MASKS, 1):
                 seeds, at = _seeds(hashes, firsts, mask, salt)
                 if keep is not None:
-                    wanted = np.flatnonzero(may_hold(keep.value, seeds))
+                    wanted = np.flatnonzero(may_hold(keep.value, seeds, PROBES))
                     seeds, at = seeds[wanted], at[wanted]
                 for low in range(0, len(at), ROWS):
                     part = at[low:low + ROWS]
@@ -117,8 +119,9 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, least_shar
     columns = "seed long, {} long, place long, around binary"
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
                    .mapInArrow(_emit_seeds("item_id"), columns.format("item_id")), "benchmark-seeds")
+    listed = spark.sparkContext.broadcast(bitmap_of(items.select("seed"), size_for(items.count()), PROBES))
     hits = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(
-        _emit_seeds("doc_id", spark.sparkContext.broadcast(bitmap_of(items.select("seed")))), columns.format("doc_id"))
+        _emit_seeds("doc_id", listed), columns.format("doc_id"))
     joined = hits.join(items.select("seed", "item_id", F.col("place").alias("item_place"),
                                     F.col("around").alias("item_around")), "seed")
     return (joined.select("doc_id", "item_id", "place", "item_place", "around", "item_around")

@@ -1,5 +1,10 @@
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from conveyance.llm import decontamination
+from conveyance.llm.bitmaps import bitmap_of, may_hold, size_for
 from conveyance.llm.decontamination import contaminated_passages, without_contaminated
 
 
@@ -46,3 +51,21 @@ def test_exact_excerpts_of_a_long_item_are_found(spark):
         spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 7), (2, 7)}
     assert {r["doc_id"]: r["share"] for r in found}[1] == 1.0
+
+
+def test_a_full_filter_hides_no_copy(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "bitmap_of", lambda *_: np.full(1 << 21, 255, np.uint8))
+    item = " ".join(f"w{k}" for k in range(20))
+    text = " ".join(f"before{k}" for k in range(200)) + f" {item} " + " ".join(f"after{k}" for k in range(200))
+    found = contaminated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"),
+                                  spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["share"], r["first_word"]) for r in found] == [(1, 7, 1.0, 200)]
+
+
+def test_the_filter_grows_with_its_keys(spark):
+    n = 3_000_000
+    bits = bitmap_of(spark.range(n).select(F.xxhash64("id")), size_for(n), 4)
+    others = np.random.default_rng(1).integers(0, 1 << 63, 1 << 18, dtype=np.uint64) * np.uint64(2)
+    listed = np.array([r[0] for r in spark.range(1000).select(F.xxhash64("id")).collect()])
+    assert may_hold(bits, listed, 4).all()
+    assert may_hold(bits, others, 4).mean() < 0.005
