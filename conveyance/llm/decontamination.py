@@ -4,7 +4,7 @@ A seed is a fixed mask over consecutive words that ignores some positions, so a
 word there does not hide a match. The hashes of all seeds of the benchmark are joined to
 those of the documents. Around each hit, benchmark and document are laid side by side and
 the words that agree are counted, which tolerates changed words anywhere and up to two
-words put in or left out.
+words put in or left out. Items too short for a mask are found by one hash of all their words.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,11 @@ from conveyance.llm.bitmaps import bitmap_of, may_hold, size_for
 from conveyance.llm.stored import stored
 
 MASKS = ("111111", "11011011", "1110010111", "101100110011")
+SHORTEST = min(map(len, MASKS))
+# Scripts written without spaces between words: each character counts as a word.
+UNSPACED = "([" + "".join(rf"\p{{{name}}}" for name in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Tai_Le",
+    "New_Tai_Lue", "Tai_Tham", "Tai_Viet", "Javanese", "Balinese")) + "])"
 # Words compared on either side of a hit.
 REACH = 64
 SHIFTS = 2
@@ -32,6 +38,13 @@ PROBES = 4
 _U = np.uint64
 
 
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    texts = texts.cast(pa.large_string())
+    if not pc.all(pc.string_is_ascii(texts)).as_py():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return words.hash_words(texts, words.IS_MARK)
+
+
 def _seeds(hashes: np.ndarray, firsts: np.ndarray, mask: str, salt: int) -> tuple[np.ndarray, np.ndarray]:
     """The seed hash at each word where the mask fits in the text, and these words."""
     last = np.repeat(firsts[1:], np.diff(firsts))
@@ -50,18 +63,28 @@ def _windows(hashes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarr
             for p, a, b in zip(at.tolist(), low.tolist(), high.tolist())]
 
 
-def _emit_seeds(key: str, keep=None):
+def _emit_seeds(key: str, keep=None, short=range(1, SHORTEST)):
     """Rows of seed, ``key``, position in the text and the words around it. ``keep`` tells which
-    seeds are worth sending."""
+    seeds are worth sending; without it the texts are items. ``short`` has the lengths of items that
+    are looked for as a whole."""
+    masks = [*enumerate(MASKS, 1), *((len(MASKS) + n, "1" * n) for n in short)]
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            hashes, firsts = words.hash_words(batch.column("text"), words.IS_MARK)
+            hashes, firsts = _hash_words(batch.column("text"))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(firsts))
-            for salt, mask in enumerate(MASKS, 1):
+            for salt, mask in masks:
                 seeds, at = _seeds(hashes, firsts, mask, salt)
                 if keep is not None:
                     wanted = np.flatnonzero(may_hold(keep.value, seeds, PROBES))
                     seeds, at = seeds[wanted], at[wanted]
+                if len(mask) < SHORTEST:
+                    if keep is None:
+                        chosen = np.diff(firsts)[owner[at]] == len(mask)
+                    else:
+                        # These copies are all exact, so the first in each text speaks for all.
+                        chosen = np.sort(np.unique([owner[at], seeds.view(np.int64)], axis=1, return_index=True)[1])
+                    seeds, at = seeds[chosen], at[chosen]
                 for low in range(0, len(at), ROWS):
                     part = at[low:low + ROWS]
                     text = owner[part]
@@ -112,16 +135,19 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, least_shar
     A copy agrees with the item in at least ``least_share`` of its words (of a long item: of the
     words within ``REACH`` of a hit). ``share`` and ``n_words`` tell how many agree and ``first_word``
     where the best copy begins. Words are runs of letters, digits and non-ASCII characters,
-    A-Z read as a-z. Items of fewer than six words are not searched for. Null and empty texts
-    hold and give nothing; repeated rows give one row.
+    A-Z read as a-z; in scripts written without spaces each character is a word. Items of fewer
+    than six words, down to a single one, must be there word for word. Null and empty texts hold
+    and give nothing; repeated rows give one row.
     """
     spark = documents.sparkSession
     columns = "seed long, {} long, place long, around binary"
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
                    .mapInArrow(_emit_seeds("item_id"), columns.format("item_id")), "benchmark-seeds")
     listed = spark.sparkContext.broadcast(bitmap_of(items.select("seed"), size_for(items.count()), PROBES))
+    n_words = (F.length("around") / 4).cast("int")
+    short = [r[0] for r in items.where(n_words < SHORTEST).select(n_words).distinct().collect()]
     hits = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(
-        _emit_seeds("doc_id", listed), columns.format("doc_id"))
+        _emit_seeds("doc_id", listed, short), columns.format("doc_id"))
     joined = hits.join(items.select("seed", "item_id", F.col("place").alias("item_place"),
                                     F.col("around").alias("item_around")), "seed")
     return (joined.select("doc_id", "item_id", "place", "item_place", "around", "item_around")

@@ -69,3 +69,15 @@ def test_the_filter_grows_with_its_keys(spark):
     listed = np.array([r[0] for r in spark.range(1000).select(F.xxhash64("id")).collect()])
     assert may_hold(bits, listed, 4).all()
     assert may_hold(bits, others, 4).mean() < 0.005
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "photosynthesis"), (3, "水在标准大气压下的沸点是多少度"), (4, "光合作用"),
+             (5, "ประเทศไทยมีกี่จังหวัด"), (6, "one two three four five")]
+    docs = [(1, "Q: who wrote Hamlet? Who wrote Hamlet!"), (2, "Who really wrote Hamlet"), (3, "Photosynthesis"),
+            (4, "请问水在标准大气压下的沸点是多少度呢"), (5, "植物的光合作用很重要"), (6, "ถามว่าประเทศไทยมีกี่จังหวัดครับ"),
+            (7, "one two three four"), (8, "zero one two three four five six"), (9, "光合的作用")]
+    found = contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2), (4, 3), (5, 4), (6, 5), (8, 6)}
+    assert {r["first_word"] for r in found if r["doc_id"] == 1} == {1}
