@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conveyance.llm import (decontamination, language, mixing, quality, secrets, shingle_join, token_counts,
-                            toxicity, vector_duplicates, warc)
+from conveyance.llm import (decontamination, language, mixing, quality, secrets, shingle_join,
+                            token_alignment, token_counts, toxicity, vector_duplicates, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,10 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a copy of a benchmark item, changed words allowed."""
     return decontamination.contaminated_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a sentencepiece model of ``TOKENIZER_DIR`` line up in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                           os.path.join(folder, "piece_bpe_32k.model"))
