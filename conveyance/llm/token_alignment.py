@@ -25,6 +25,8 @@ from conveyance.llm import words
 from conveyance.llm.stored import stored
 
 MOST_KNOWN_PIECES = 400_000
+PIECES_AT_ONCE = 10_000
+BLOCK_BYTES = 2 << 20
 BLOCK_SCHEMA = """doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,
     groups_sha256 array<string>, n_pieces array<int>, pieces array<int>, piece_links array<int>, links array<int>,
     pairs array<long>, documents array<long>"""
@@ -58,6 +60,11 @@ def _expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - before, counts)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
+
+
 def align(a: np.ndarray, a_bytes: np.ndarray, b: np.ndarray, b_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group two token sequences over the same bytes, given ids and byte lengths.
 
@@ -145,8 +152,9 @@ class Aligner:
             self._forget()
         keys = hashes.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.place]
-        if new:
-            self._learn([keys[k] for k in new], [raw[starts[k]:ends[k]].tobytes() for k in first[new].tolist()])
+        for low in range(0, len(new), PIECES_AT_ONCE):
+            part = new[low:low + PIECES_AT_ONCE]
+            self._learn([keys[k] for k in part], [raw[starts[k]:ends[k]].tobytes() for k in first[part].tolist()])
         known = np.array([self.place[key] for key in keys], np.int64)
         groups = [self.groups[k] for k in known.tolist()]
 
@@ -162,10 +170,10 @@ class Aligner:
         n_links = np.diff(self.link_bounds)[known]
         pairs, links = np.unique(self.links[_expand(self.link_bounds[known], n_links)], return_inverse=True)
         link_first = np.cumsum(n_links) - n_links
-        held = np.unique(doc * len(hashes) + piece)
+        held = _distinct(doc * len(hashes) + piece)
         holder, held = held // max(len(hashes), 1), held % max(len(hashes), 1)
         spread = np.repeat(holder, n_links[held]) * len(pairs) + links[_expand(link_first[held], n_links[held])]
-        documents = np.bincount(np.unique(spread) % max(len(pairs), 1), minlength=len(pairs))
+        documents = np.bincount(_distinct(spread) % max(len(pairs), 1), minlength=len(pairs))
 
         def per_document(values: np.ndarray) -> np.ndarray:
             total = np.concatenate([[0], np.cumsum(values[piece])])
@@ -222,7 +230,7 @@ def align_documents(documents: DataFrame, byte_level: str, sentence_pieces: str)
     """
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, sentence_pieces)
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, limit=BLOCK_BYTES):
             yield aligner.block(batch.column("doc_id"), batch.column("text"))
 
     blocks = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(aligned, BLOCK_SCHEMA)
