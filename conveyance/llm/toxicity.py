@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from conveyance.llm import words
 from conveyance.llm.labelled import fold, labelled_sample
 
-# Labelled documents to learn from, and words whose scores are kept.
+# Labelled documents to learn from.
 SAMPLE_DOCUMENTS = 20_000
-MOST_WORDS = 50_000
 # How many documents' worth of evidence the Dirichlet prior counts for.
 PRIOR_DOCUMENTS = 10.0
 
@@ -54,22 +53,23 @@ class ToxicityModel:
 def maximal_segments(places: list[int], scores: list[float], rest: float) -> list[tuple[int, int, float]]:
     """All maximal segments (first word, last word, score) of a text whose words at ``places``
     have these positive ``scores`` and whose other words each score ``rest``, below 0."""
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum after it
+    # First, last, sum before it, sum after it, and the nearest earlier one with a lower sum before it.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place, score in zip(places, scores):
         before = total + rest * (place - at)
         total, at = before + score, place + 1
-        segment = (place, place, before, total)
+        first, lower = place, len(found) - 1
         while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= segment[2]:
-                k -= 1
-            if k < 0 or found[k][3] >= segment[3]:
-                found.append(segment)
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            segment = (found[k][0], segment[1], found[k][2], segment[3])
-            del found[k:]
-    return [(a, b, right - left) for a, b, left, right in found]
+            first, _, before, _, next_lower = found[lower]
+            del found[lower:]
+            lower = next_lower
+        found.append((first, place, before, total, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 def _text_segments(batch: pa.RecordBatch, model: ToxicityModel) -> Iterator[tuple[int, list]]:
@@ -108,8 +108,8 @@ def logistic(x: np.ndarray, y: np.ndarray, weight_decay: float = 1e-3) -> np.nda
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Learn from rows of ``text`` and ``label`` (1: toxic). The driver receives at most
-    ``MOST_WORDS`` words and one small row a text. Without both labels every text scores alike."""
+    """Learn from rows of ``text`` and ``label`` (1: toxic). The driver receives the
+    words that speak for toxicity and one small row a text, both bounded by the size of the sample. Without both labels every text scores alike."""
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     share = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
@@ -117,8 +117,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     counts = sample.mapInArrow(_count_words, "word long, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = F.log((F.col("toxic") + PRIOR_DOCUMENTS * share) / (F.col("clean") + PRIOR_DOCUMENTS * (1 - share)))
-    kept = (counts.withColumn("score", odds).where("score > 0")
-            .orderBy(F.desc("score"), "word").limit(MOST_WORDS).toPandas())
+    kept = (counts.withColumn("score", odds).where("score > 0").select("word", "score").toPandas())
     model = ToxicityModel(words.WordTable(kept["word"].to_numpy(np.int64).view(np.uint64),
                                           kept["score"].to_numpy(np.float64)), rest)
     if not len(kept) or not n_clean:
