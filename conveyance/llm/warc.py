@@ -183,6 +183,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """A row for each record of the files named in ``archive``: ``page_id``, ``url``, ``payload_bytes``,
     ``payload_digest`` (SHA-1 in base32), ``record_type``, ``refers_to`` and ``payload`` (null for
     revisits). Length and digest are those of the full payload for revisits too."""
-    return (archives.select("archive").repartition("archive")
+    # A number of its own keeps Spark from merging the short list of paths into one task.
+    tasks = max(1, min(archives.count(), 4 * archives.sparkSession.sparkContext.defaultParallelism))
+    return (archives.select("archive").repartition(tasks)
             .mapInArrow(_read, "page_id long, url string, payload_bytes long, payload_digest string, "
                                "record_type string, refers_to long, payload binary"))

@@ -41,3 +41,12 @@ def test_damaged_archives_are_refused():
         list(read_records(io.BytesIO(gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nhello\r\n\r\n"))))
     with pytest.raises(WarcError, match="header"):
         list(read_records(io.BytesIO(gzip.compress(b"no header"))))
+
+
+def test_archives_are_read_in_many_tasks(spark, scratch):
+    pages = spark.range(40).selectExpr("id page_id", "'u' url", "string(id) html").repartition(40, "page_id")
+    archives = write_archives(pages, f"{scratch}/many", least_revisit_bytes=10)
+    assert archives.count() > 8
+    records = read_archives(archives)
+    assert records.count() == 40
+    assert records.rdd.getNumPartitions() >= 8
