@@ -4,12 +4,14 @@ A seed is a fixed mask over consecutive words that ignores some positions, so a
 word there does not hide a match. The hashes of all seeds of the benchmark are joined to
 those of the documents. Around each hit, benchmark and document are laid side by side and
 the words that agree are counted, which tolerates changed words anywhere and up to two
-words put in or left out. Items too short for a mask are found by one hash of all their words.
+words put in or left out. Short items have masks of their own, laid over the whole item, so
+that one of them misses the changed words wherever they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from conveyance.llm.stored import stored
 
 MASKS = ("111111", "11011011", "1110010111", "101100110011")
 SHORTEST = min(map(len, MASKS))
+# Items up to this length get masks for exactly their number of words.
+WHOLE = 14
 # Scripts written without spaces between words: each character counts as a word.
 UNSPACED = "([" + "".join(rf"\p{{{name}}}" for name in (
     "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Tai_Le",
@@ -63,27 +67,38 @@ def _windows(hashes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarr
             for p, a, b in zip(at.tolist(), low.tolist(), high.tolist())]
 
 
-def _emit_seeds(key: str, keep=None, short=range(1, SHORTEST)):
+def whole_masks(n: int) -> list[str]:
+    """Masks over items of ``n`` words. Below ``SHORTEST`` all words count. Longer items are cut into
+    two parts more than a quarter of their words, which is how many may have changed, so two parts
+    are untouched, and each mask uses two."""
+    if n < SHORTEST:
+        return ["1" * n]
+    n_parts = n // 4 + 2
+    return ["".join("1" if k * n_parts // n in pair else "0" for k in range(n)) for pair in combinations(range(n_parts), 2)]
+
+
+def _emit_seeds(key: str, keep=None, short=range(1, WHOLE + 1)):
     """Rows of seed, ``key``, position in the text and the words around it. ``keep`` tells which
     seeds are worth sending; without it the texts are items. ``short`` has the lengths of items that
     are looked for as a whole."""
-    masks = [*enumerate(MASKS, 1), *((len(MASKS) + n, "1" * n) for n in short)]
+    masks = [(salt, mask, False) for salt, mask in enumerate(MASKS, 1)]
+    masks += [(100 * n + k, mask, True) for n in short for k, mask in enumerate(whole_masks(n))]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             hashes, firsts = _hash_words(batch.column("text"))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(firsts))
-            for salt, mask in masks:
+            for salt, mask, whole in masks:
                 seeds, at = _seeds(hashes, firsts, mask, salt)
                 if keep is not None:
                     wanted = np.flatnonzero(may_hold(keep.value, seeds, PROBES))
                     seeds, at = seeds[wanted], at[wanted]
-                if len(mask) < SHORTEST:
-                    if keep is None:
-                        chosen = np.diff(firsts)[owner[at]] == len(mask)
-                    else:
-                        # These copies are all exact, so the first in each text speaks for all.
-                        chosen = np.sort(np.unique([owner[at], seeds.view(np.int64)], axis=1, return_index=True)[1])
+                if whole and keep is None:
+                    chosen = np.diff(firsts)[owner[at]] == len(mask)
+                    seeds, at = seeds[chosen], at[chosen]
+                elif len(mask) < SHORTEST:
+                    # These copies are all exact, so the first in each text speaks for all.
+                    chosen = np.sort(np.unique([owner[at], seeds.view(np.int64)], axis=1, return_index=True)[1])
                     seeds, at = seeds[chosen], at[chosen]
                 for low in range(0, len(at), ROWS):
                     part = at[low:low + ROWS]
@@ -145,7 +160,7 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, least_shar
                    .mapInArrow(_emit_seeds("item_id"), columns.format("item_id")), "benchmark-seeds")
     listed = spark.sparkContext.broadcast(bitmap_of(items.select("seed"), size_for(items.count()), PROBES))
     n_words = (F.length("around") / 4).cast("int")
-    short = [r[0] for r in items.where(n_words < SHORTEST).select(n_words).distinct().collect()]
+    short = [r[0] for r in items.where(n_words <= WHOLE).select(n_words).distinct().collect()]
     hits = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(
         _emit_seeds("doc_id", listed, short), columns.format("doc_id"))
     joined = hits.join(items.select("seed", "item_id", F.col("place").alias("item_place"),

@@ -6,9 +6,10 @@ summed per pair, and only the sums decide. Before that, each text's rarest shing
 out which texts can be similar at all:
 
 * Texts with equal shingle sets form a class that is handled once.
-* A pair at the threshold shares at least ``3 + slack`` of the first shingles of both sets,
-  where the slack is a tenth of the set size. Shingles held by few classes give pairs, kept
-  when at least three shingles agree. A pair missed that way shares mostly shingles that
+* A pair at the threshold shares at least ``sure + slack`` of the first shingles of both sets,
+  where ``sure`` is what the two smallest different sets at the threshold share, three at most,
+  and the slack is a tenth of the set size. Shingles held by few classes give pairs, kept
+  when at least ``sure`` shingles agree. A pair missed that way shares mostly shingles that
   many classes hold, so both its texts have more of those than the slack; only among such
   texts do common shingles link each holder to the smallest one.
 * These links only form groups. Within a group every pair is compared, in blocks of
@@ -37,7 +38,7 @@ from conveyance.llm.stored import stored
 CELL_BITS = 20
 CELL_BLOCKS = 16
 FEW = 8
-SURE = 3
+MOST_SURE = 3
 SLACK = 0.1
 FRAGMENTS = 4
 BLOCK_TEXTS = 512
@@ -116,14 +117,19 @@ def _ordered(values: np.ndarray, bounds: np.ndarray, levels: np.ndarray) -> np.n
     return keys
 
 
-def _rarest(levels, threshold: float):
+def sure_overlap(percent: int) -> int:
+    """How many shingles any two different sets of this similarity share at least."""
+    return MOST_SURE if percent >= 100 else min(MOST_SURE, -(-percent // (100 - percent)))
+
+
+def _rarest(levels, threshold: float, sure: int):
     """For each different text: the shingles that come first in the global order."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in words.slices(batches):
             values, bounds, digests = _sets(batch)
             keys, sizes = _ordered(values, bounds, levels.value), np.diff(bounds)
-            take = np.minimum(sizes, sizes - np.ceil(threshold * sizes).astype(np.int64) + SURE
+            take = np.minimum(sizes, sizes - np.ceil(threshold * sizes).astype(np.int64) + sure
                               + (SLACK * sizes).astype(np.int64))
             for k, digest in enumerate(digests.tolist()):
                 if digest in seen:
@@ -135,7 +141,7 @@ def _rarest(levels, threshold: float):
     return emit
 
 
-def _candidate_links(rarest: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+def _candidate_links(rarest: DataFrame, classes: DataFrame, threshold: float, sure: int) -> DataFrame:
     """Links between classes such that every similar pair ends up in one group."""
     by = Window.partitionBy("shingle")
     shared = stored(
@@ -145,7 +151,7 @@ def _candidate_links(rarest: DataFrame, classes: DataFrame, threshold: float) ->
     few = shared.where(F.col("holders") <= FEW).groupBy("shingle").agg(F.sort_array(F.collect_list("class")).alias("c"))
     pairs = (few.select(F.posexplode("c").alias("at", "a"), "c")
              .select("a", F.explode(F.expr("slice(c, at + 2, size(c))")).alias("b"))
-             .groupBy("a", "b").count().where(F.col("count") >= SURE).select("a", "b"))
+             .groupBy("a", "b").count().where(F.col("count") >= sure).select("a", "b"))
     many = shared.where(F.col("holders") > FEW)
     crowded = (many.groupBy("class").count().join(classes, "class")
                .where(F.col("count") > F.floor(F.lit(SLACK * threshold) * F.col("n_shingles"))).select("class"))
@@ -277,7 +283,7 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     has an empty set and is linked with nothing. Repeated rows each get a row of their own.
     Only ``doc_id`` and ``text`` are read; a null ``doc_id`` is kept, linked with nothing.
     """
-    threshold = percent / 100
+    threshold, sure = percent / 100, sure_overlap(percent)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(texts.mapInArrow(
         _describe, "doc_id long, n_shingles long, class long, block int, counts binary"), "described")
@@ -286,8 +292,8 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes = (docs.where("n_shingles > 0 and doc_id is not null").groupBy("class")
                .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles")))
     rarest = texts.where("doc_id is not null").select("text").mapInArrow(
-        _rarest(levels, threshold), "shingle long, class long")
-    teams = (connected_components(_candidate_links(rarest, classes, threshold))
+        _rarest(levels, threshold, sure), "shingle long, class long")
+    teams = (connected_components(_candidate_links(rarest, classes, threshold, sure))
              .select(F.col("node").alias("class"), F.col("component").alias("team")))
     members = teams.join(classes, "class")
     blocks = members.groupBy("team").agg(F.greatest(

@@ -81,3 +81,20 @@ def test_short_items_and_scripts_without_spaces(spark):
                                   spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2), (4, 3), (5, 4), (6, 5), (8, 6)}
     assert {r["first_word"] for r in found if r["doc_id"] == 1} == {1}
+
+
+def test_items_of_every_length_are_found_with_changed_words(spark):
+    rng = random.Random(2)
+    items, docs, copies = [], [], 12
+    for size in range(6, 61):
+        items.append((size, " ".join(f"w{rng.randrange(10**6)}" for _ in range(size))))
+        for copy in range(copies):
+            words = items[-1][1].split()
+            for k in rng.sample(range(size), size // 4):
+                words[k] = "changed"
+            docs.append((size * 100 + copy, " ".join(["before"] * copy + words + ["after"] * (copy % 3))))
+    found = contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert all(doc // 100 == item for doc, item in pairs)
+    assert all(sum(doc // 100 == size for doc, _ in pairs) == copies for size in range(6, 15))
+    assert len(pairs) >= 0.95 * len(docs)

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from conveyance.llm.shingle_join import one_of_each_group, similar_documents
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id string"
@@ -31,9 +33,9 @@ def by_brute_force(rows, percent=75):
     return {doc: (len(sets[doc]), smallest[doc]) for doc in sets}
 
 
-def found_by_join(spark, rows):
+def found_by_join(spark, rows, percent=75):
     docs = spark.createDataFrame([(d, t, "x", None) for d, t in rows], SCHEMA)
-    out = similar_documents(docs).collect()
+    out = similar_documents(docs, percent).collect()
     assert len(out) == len(rows)
     return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in out}
 
@@ -83,3 +85,16 @@ def test_one_of_each_group_stays(spark):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted(
         [(2, text + " more"), (8, "other words"), (9, ""), (10, ""), (0, text), (0, "no id")])
     assert one_of_each_group(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 90])
+def test_other_thresholds(spark, percent):
+    rng = random.Random(percent)
+    vocabulary = [f"w{k}" for k in range(300)]
+    rows = ["a b c d e", "a b c d e f", "a b c d e f g"]
+    for size in (6, 8, 12, 30, 90):
+        rows += near_copies(rng, rng.choices(vocabulary, k=size), 12, size // 12 + 1)
+        base = rng.choices(vocabulary, k=size)
+        rows += [" ".join(base[:size - k]) for k in range(min(size, 12))]
+    rows = list(enumerate(rows))
+    assert found_by_join(spark, rows, percent) == by_brute_force(rows, percent)
