@@ -111,42 +111,39 @@ def scd2_merge(history: DataFrame | None, incoming: DataFrame, key: str,
       they were, even if unwatched columns changed.
 
     Validity is half-open ``[valid_from, valid_to)``, with ``valid_to`` NULL while
-    open. A ``run_ts`` at or before an open version's start fails the job. The
-    merge is one full outer join on ``key`` against open versions only.
+    open. A ``run_ts`` at or before an open version's start fails the job.
     """
+    if history is None:
+        ts = parse.timestamp_ntz_literal(run_ts)
+        return incoming.withColumns({valid_from: ts, valid_to: F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}).select(
+            key, *[c for c in incoming.columns if c != key], valid_from, valid_to, "is_current")
+    still_open = F.col(valid_to).isNull()
+    merged = merge_open_versions(history.where(still_open), incoming, key, watched, run_ts, valid_from, valid_to)
+    return history.where(~still_open).withColumn("is_current", F.lit(False)).select(*merged.columns).unionByName(merged)
+
+
+def merge_open_versions(open_rows: DataFrame, incoming: DataFrame, key: str, watched: list[str], run_ts: dt.datetime,
+                        valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """The part of :func:`scd2_merge` that a run can change: open versions, merged with the latest
+    state by one full outer join on ``key``. A key gives its old version, kept or closed, its
+    new one, or both, so the join runs once and keeps how its sides are laid out."""
     ts = parse.timestamp_ntz_literal(run_ts)
     data_cols = [c for c in incoming.columns if c != key]
-    new_version = incoming.select(
-        key, *data_cols, ts.alias(valid_from), F.lit(None).cast("timestamp_ntz").alias(valid_to))
-    if history is None:
-        return new_version.withColumn("is_current", F.lit(True))
-    history = history.select(key, *data_cols, valid_from, valid_to)
-    open_rows = history.where(F.col(valid_to).isNull())
-    closed_rows = history.where(F.col(valid_to).isNotNull())
-
-    o = open_rows.alias("o")
-    n = incoming.select(key, *data_cols).alias("n")
-    has_o = F.col(f"o.{valid_from}").isNotNull()
-    has_n = F.col("_n_present").isNotNull()
-    joined = o.join(n.withColumn("_n_present", F.lit(True)), key, "full_outer")
+    never = F.lit(None).cast("timestamp_ntz")
+    old = open_rows.select(key, F.struct(*data_cols, valid_from).alias("_old"))
+    new = incoming.select(key, F.struct(*data_cols).alias("_new"))
     differs = F.lit(False)
     for c in watched:
-        differs = differs | ~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-    checked_from = F.when(has_o & (F.col(f"o.{valid_from}") >= ts), F.raise_error(
-        F.lit(f"run_ts {run_ts} is not after an open version's valid_from"))
-    ).otherwise(F.col(f"o.{valid_from}"))
-    joined = joined.withColumns({"_has_o": has_o, "_has_n": has_n, "_differs": differs,
-                                 "_checked_from": checked_from})
-
-    kept_or_closed = joined.where(F.col("_has_o")).select(
-        key, *[F.col(f"o.{c}").alias(c) for c in data_cols],
-        F.col("_checked_from").alias(valid_from),
-        F.when(F.col("_has_n") & F.col("_differs"), ts)
-         .otherwise(F.lit(None).cast("timestamp_ntz")).alias(valid_to),
-    )
-    inserted = joined.where(F.col("_has_n") & (~F.col("_has_o") | F.col("_differs"))).select(
-        key, *[F.col(f"n.{c}").alias(c) for c in data_cols],
-        ts.alias(valid_from), F.lit(None).cast("timestamp_ntz").alias(valid_to),
-    )
-    merged = closed_rows.unionByName(kept_or_closed).unionByName(inserted)
-    return merged.withColumn("is_current", F.col(valid_to).isNull())
+        differs = differs | ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
+    replaced = F.col("_old").isNotNull() & F.col("_new").isNotNull() & differs
+    started = F.when(F.col(f"_old.{valid_from}") >= ts, F.raise_error(
+        F.lit(f"run_ts {run_ts} is not after an open version's valid_from"))).otherwise(F.col(f"_old.{valid_from}"))
+
+    def version(side: str, since: Column, until: Column) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in data_cols], since.alias(valid_from), until.alias(valid_to))
+
+    versions = F.array(
+        F.when(F.col("_old").isNotNull(), version("_old", started, F.when(replaced, ts).otherwise(never))),
+        F.when(F.col("_old").isNull() | replaced, version("_new", ts, never)))
+    return (old.join(new, key, "full_outer").select(key, F.explode(F.filter(versions, lambda v: v.isNotNull())).alias("_v"))
+            .select(key, "_v.*").withColumn("is_current", F.col(valid_to).isNull()))

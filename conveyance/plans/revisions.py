@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from conveyance.functions import stats
 from conveyance.operators import staging, updates
+from conveyance.plans import sales_table
 from conveyance.sources import lake
 
 KEYS = ["county", "year"]
 
 
-def county_year_figures(table: DataFrame, suffix: str) -> DataFrame:
-    """Sales and exact median price per county and year of a sales table; sales without a date are left out."""
-    dated = staging.stage_sales(table).where("date_of_transfer is not null").select(
-        "county", F.year("date_of_transfer").alias("year"), "price_paid")
-    found = stats.summarize_values(stats.value_counts(dated, KEYS, "price_paid"), KEYS)
-    return found.select(*KEYS, F.col("rows").alias(f"sales_{suffix}"), F.col("median").alias(f"median_{suffix}"))
+COUNTS = "_counts"
+
+
+def _priced_counts(changes: DataFrame) -> DataFrame:
+    """The sum of ``change`` for each county, year and price; sales without a date are left out."""
+    staged = staging.stage_sales(changes, keep={"change": "change"}).where("date_of_transfer is not null")
+    return (staged.groupBy("county", F.year("date_of_transfer").alias("year"), F.col("price_paid").cast("double").alias("_v"))
+            .agg(F.sum("change").alias("_n")))
+
+
+def _figures(counts: DataFrame) -> DataFrame:
+    found = stats.summarize_values(counts, KEYS)
+    return found.select(*KEYS, F.col("rows").alias("sales_after"), F.col("median").alias("median_after"))
 
 
 def _revision(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -28,24 +36,48 @@ def _revision(before: DataFrame, after: DataFrame) -> DataFrame:
         F.max("median_before").alias("median_before"), F.max("median_after").alias("median_after")))
 
 
-def revise_medians(spark: SparkSession, root: str, start: DataFrame, changes: DataFrame) -> DataFrame:
-    """Publish the medians after all change files in place of those published before, and return both.
+def follow_sales(spark: SparkSession, root: str, table: str) -> None:
+    """Bring the medians under ``root`` up to date with the bucketed sales table ``table``.
 
-    ``start`` is the sales table before any change and ``changes`` holds the lines of all change
-    files so far. The published table is named after the files it covers: a run that finds it
-    up to date changes nothing, and one that was stopped starts again from what was published.
+    The number of sales at each price is stored for every county and year. The first run counts
+    all sales; later ones read the table's feed, add what came and take away what went. A run
+    that finds the medians up to date changes nothing; after a stop the next one goes on.
     """
-    # One name a month: the set of files stays small.
-    files = changes.agg(F.md5(F.concat_ws(",", F.sort_array(F.collect_set("source_file"))))).first()[0]
-    if lake.published_label(spark, root) is None:
-        first = county_year_figures(start, "after").withColumns(
+    def covered(path: str) -> int | None:
+        label = lake.published_label(spark, path)
+        return None if label is None else int(label.removeprefix("batch="))
+
+    last, counts = sales_table.read_manifest(spark, table).batch, f"{root}/{COUNTS}"
+    if covered(counts) is None:
+        lake.publish_table(_priced_counts(sales_table.read_table(spark, table).withColumn("change", F.lit(1))), counts, f"batch={last}")
+    elif covered(counts) < last:
+        changed = _priced_counts(sales_table.read_feed(spark, table, covered(counts)))
+        both = lake.read_published(spark, counts).unionByName(changed)
+        lake.publish_table(both.groupBy(*KEYS, "_v").agg(F.sum("_n").alias("_n")).where("_n > 0"), counts, f"batch={last}")
+    if covered(root) is None:
+        first = _figures(lake.read_published(spark, counts)).withColumns(
             {"sales_before": F.lit(0).cast("long"), "median_before": F.lit(None).cast("double")})
-        lake.publish_table(first, root, "start")
-    if lake.published_label(spark, root) != f"files-{files}":
+        lake.publish_table(first, root, f"batch={last}")
+    elif covered(root) < last:
         before = lake.read_published(spark, root).where("sales_after > 0").select(
             *KEYS, F.col("sales_after").alias("sales_before"), F.col("median_after").alias("median_before"))
-        table, _ = updates.apply_updates(start, changes)
-        lake.publish_table(_revision(before, county_year_figures(table, "after")), root, f"files-{files}")
+        lake.publish_table(_revision(before, _figures(lake.read_published(spark, counts))), root, f"batch={last}")
+
+
+def revise_medians(spark: SparkSession, root: str, start: DataFrame, changes: DataFrame) -> DataFrame:
+    """Publish the medians after all change files in place of those published before, and return both.
+
+    ``start`` is the sales table before any change and ``changes`` holds the lines of all change
+    files so far. Both go into a bucketed sales table below ``root``; files that are in it already
+    change nothing.
+    """
+    table = f"{root}/_sales"
+    sales_table.create(spark, table, start)
+    follow_sales(spark, root, table)
+    new = changes.where(~F.col("source_file").isin(sales_table.merged_files(spark, table)))
+    if not new.isEmpty():
+        sales_table.merge_changes(spark, table, new, sales_table.read_manifest(spark, table).batch + 1)
+        follow_sales(spark, root, table)
     return lake.read_published(spark, root).select(*KEYS, "sales_before", "sales_after", "median_before", "median_after")
 
 

@@ -6,12 +6,18 @@
 * ``publish_table`` / ``read_published`` keep whole-table rebuilds safe: each build
   goes to a new version folder and a pointer names it only after the write has
   committed, so a failed rebuild leaves the previous table readable.
+* ``write_bucketed`` / ``bucketed_rows`` keep rows in files by the hash of a key, so that a
+  later join on it need not shuffle them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from conveyance import workspace
 
@@ -99,3 +105,26 @@ def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | N
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, partition_by: str) -> None:
+    """Write ``df`` as Parquet under a new ``path``, each folder's files bucketed by ``key``.
+
+    Spark takes buckets from its catalogue only, so the files belong to a table for the time
+    of the write; dropping an external table leaves its files.
+    """
+    name = f"written_{workspace.new_run_id()}"
+    df.write.partitionBy(partition_by).bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def bucketed_rows(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> Iterator[DataFrame]:
+    """Rows of a folder of bucketed files, to be read before the context ends."""
+    name = f"read_{workspace.new_run_id()}"
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS "
+              f"LOCATION '{path}'")
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

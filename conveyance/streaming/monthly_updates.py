@@ -1,67 +1,32 @@
 """Monthly change files merged into the sales table as they arrive.
 
-Each micro-batch stores its change lines and rebuilds the table from the starting table
-and all lines stored so far, by the same closed-form merge as the batch job. The result is
-published as a new version named after the batch. A replayed batch replaces its own lines,
-and one that is already published is skipped, so every file takes effect exactly once.
+Each micro-batch is one batch of the bucketed sales table (:mod:`conveyance.plans.sales_table`):
+it rewrites the buckets that its transaction ids fall in. Lines are applied by the file they
+name, so it makes no difference how files are split, in which order they arrive or where one
+batch ends and the next begins. A replayed batch replaces its own lines, and one that is in
+effect is skipped, so every file takes effect exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conveyance.operators import updates
-from conveyance.sources import lake
+from conveyance.plans import sales_table
 from conveyance.sources.csv import string_schema
-from conveyance.sources.tables import SALES_SOURCE_COLUMNS
-
-UPDATE_COLUMNS = (*SALES_SOURCE_COLUMNS, "source_file")
-# Below the table: the table as it was before any change, and the change lines by batch.
-START, CHANGES = "_start", "_changes"
-
-
-def _published_batch(spark: SparkSession, table_root: str) -> int:
-    label = lake.published_label(spark, table_root)
-    return int(label.split("=")[1]) if label else -2
-
-
-def ensure_table(spark: SparkSession, table_root: str, initial: DataFrame) -> None:
-    """Store the starting table once and publish it as batch -1 if nothing is published yet."""
-    if _published_batch(spark, table_root) == -2:
-        start = f"{table_root}/{START}"
-        lake.publish_table(initial.select(*updates.TABLE_COLUMNS), start)
-        lake.publish_table(lake.read_published(spark, start), table_root, "batch=-1")
-
-
-def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_id: int) -> None:
-    """Store the batch's lines and rebuild the table from the starting table and all lines so far.
-
-    Lines are applied by the file they name, so it makes no difference how files are split,
-    in which order they arrive or where one batch ends and the next begins.
-    """
-    if batch_id <= _published_batch(spark, table_root):
-        return
-    changes = f"{table_root}/{CHANGES}"
-    batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-    known = [int(v) for v in lake.list_partition_values(spark, changes, "batch")]
-    lines = spark.read.schema(string_schema(UPDATE_COLUMNS)).parquet(
-        *(f"{changes}/batch={k}" for k in known if k <= batch_id))
-    merged, _ = updates.apply_updates(lake.read_published(spark, f"{table_root}/{START}"), lines)
-    lake.publish_table(merged, table_root, f"batch={batch_id}")
 
 
 def run_update_stream(spark: SparkSession, updates_dir: str, table_root: str,
                       checkpoint_dir: str, initial: DataFrame,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every change file available now, then stop; returns the table."""
-    ensure_table(spark, table_root, initial)
-    reader = (spark.readStream.schema(string_schema(UPDATE_COLUMNS))
+    sales_table.create(spark, table_root, initial)
+    reader = (spark.readStream.schema(string_schema(sales_table.CHANGE_COLUMNS))
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(updates_dir).writeStream
-             .foreachBatch(lambda df, batch_id: merge_batch(spark, table_root, df, batch_id))
+             .foreachBatch(lambda lines, batch: sales_table.merge_changes(spark, table_root, lines, batch))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return lake.read_published(spark, table_root)
+    return sales_table.read_table(spark, table_root)

@@ -10,7 +10,7 @@ from conveyance import workspace
 from conveyance.operators import staging, temporal
 from conveyance.operators.marts import SalesModel
 from conveyance.plans import history
-from conveyance.sources import tables
+from conveyance.sources import lake, tables
 
 SCHEMA = "property_nk string, estate_type string, is_new_build boolean, paon string, postcode string, price_paid int"
 T1, T2, T3 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1)
@@ -110,3 +110,18 @@ def test_point_in_time_keeps_every_sale_once(spark, sf0001):
     assert pit.count() == model.fct.count()
     matched = pit.where(F.col("valid_from").isNotNull())
     assert matched.where(F.col("valid_from") > F.col("date_of_transfer").cast("timestamp_ntz")).count() == 0
+
+
+def test_open_versions_are_joined_where_they_lie(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("concat('k', id) property_nk", "'Freehold' estate_type", "false is_new_build", "'1' paon", "'A' postcode", "1 price_paid")
+    history.snapshot(spark, str(tmp_path / "h"), rows, T1)
+    still_open = next(p for p in (tmp_path / "h").glob("run=*/*/is_current=true"))
+    with lake.bucketed_rows(spark, str(still_open), temporal.scd2_merge(None, rows, "property_nk", WATCHED, T1).drop("is_current").schema,
+                            "property_nk", history.BUCKETS) as prior:
+        plan = temporal.merge_open_versions(prior, rows.repartition(3), "property_nk", WATCHED, T2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1
+    assert plan.count("hashpartitioning(property_nk") == 1
+    changed = rows.withColumn("paon", F.when(F.col("property_nk") < "k2", "2").otherwise("1"))
+    out = history.snapshot(spark, str(tmp_path / "h"), changed, T2)
+    n = changed.where("paon = '2'").count()
+    assert (out.count(), out.where("is_current").count(), out.where("not is_current").count()) == (5000 + n, 5000, n)

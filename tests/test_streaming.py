@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conveyance.operators import updates
+from conveyance.plans import sales_table
 from conveyance.sources import lake
 from conveyance.streaming import monthly_updates, sales_files
 from tests.sample_rows import SALES_SCHEMA, sale
@@ -55,5 +56,5 @@ def test_update_stream_applies_each_file_once(spark, tmp_path):
     assert got == {"a": "2"}
     # A replayed batch id that is already published changes nothing.
     version = lake.published_path(spark, table_root)
-    monthly_updates.merge_batch(spark, table_root, spark.createDataFrame(jan, SALES_SCHEMA), 0)
+    sales_table.merge_changes(spark, table_root, spark.createDataFrame(jan, SALES_SCHEMA), 0)
     assert lake.published_path(spark, table_root) == version
