@@ -10,7 +10,7 @@ from conveyance.operators import temporal
 from conveyance.operators.valuation import COMPARABLES_PER_SEGMENT, DEFAULT_PAST_RATE, RATE_SENSITIVITY, SEGMENT
 
 
-def _segment_sales(staged: DataFrame, staged_rates: DataFrame) -> DataFrame:
+def segment_sales(staged: DataFrame, staged_rates: DataFrame) -> DataFrame:
     """Dated sales that belong to a segment, with the bank rate at their date."""
     sales = staged.where("date_of_transfer is not null and postcode is not null and is_new_build is not null "
                          "and property_type <> 'Unknown'").select(
@@ -48,7 +48,7 @@ def rate_sensitivity_backtest(staged: DataFrame, staged_rates: DataFrame, n: int
     adjustment for the change in bank rate. ``estimated`` counts the sales that had priced
     comparables and a rate; the medians are exact and run over these.
     """
-    sales = _segment_sales(staged, staged_rates)
+    sales = segment_sales(staged, staged_rates)
     tested = sales.where("price_paid > 0").join(bases_by_day(sales, n), [*SEGMENT, "date_of_transfer"])
     past = F.coalesce(F.nullif(F.col("past"), F.lit(0.0)), F.lit(DEFAULT_PAST_RATE))
     base = F.when(F.col("rate").isNotNull(), F.nullif(F.col("base"), F.lit(0.0)))

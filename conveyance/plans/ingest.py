@@ -79,14 +79,14 @@ def ingest_sales_incremental(spark: SparkSession, lines: DataFrame, years: list[
                              ) -> IngestResult:
     """Load requested years, skipping those already landed unless refreshing.
 
-    Status per distinct requested year: 'skipped' (present, no refresh), 'failed'
+    Status per distinct requested year: 'skipped' (complete, no refresh), 'failed'
     (no line from ``pp-<year>.csv``; nothing written) or 'ingested' with its row
-    count. All ingested years are written by one job whose commit is atomic, so a
-    stopped run leaves no partial year and a rerun skips the years it committed.
+    count. Only a year that a finished write noted as complete is skipped: what a stopped
+    run left of a year is loaded again.
     ``written`` is false when any year failed, the job's failure signal.
     """
     wanted = sorted(set(int(y) for y in years))
-    present = {int(v) for v in lake.list_partition_values(spark, raw_root, "year") if v.isdigit()}
+    present = {int(v) for v in lake.complete_partitions(spark, raw_root, "year") if v.isdigit()}
     to_load = [y for y in wanted if full_refresh or y not in present]
 
     with_year = lines.withColumn("year", file_year())
@@ -160,6 +160,7 @@ def ingest_full_history(spark: SparkSession, paths: str | list[str], raw_root: s
     lines = stamped.drop("_fields").withColumn("year", F.year(parse.sale_date("date_of_transfer")))
     (lines.where("year is not null").hint("rebalance", "year").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("year").parquet(raw_root))
+    lake.note_complete(spark, raw_root, "year")
     undated_root = f"{raw_root.rstrip('/')}-undated"
     lines.where("year is null").write.mode("overwrite").parquet(undated_root)
     undated = spark.read.schema(lines.schema).parquet(undated_root)

@@ -653,3 +653,17 @@ def learned_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_trend_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year change of the median price in every outward code."""
     return analytics.price_trend_by_area(_model(spark, data_dir).star)
+
+
+def find_reissued_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that a yearly file delivers again after an earlier file, and whether they changed."""
+    from conveyance.operators import reissues
+    return reissues.reissued_sales(tables.transfer_records(spark, data_dir))
+
+
+def value_thin_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for every valuation request, borrowing from the wider market where sales are few."""
+    from conveyance.operators import thin_markets, valuation
+    m = _model(spark, data_dir)
+    return thin_markets.value_thin_markets(tables.valuation_requests(spark, data_dir), thin_markets.pooled_sales(m.staged, m.staged_rates),
+                                           valuation.current_rate(m.staged_rates))

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from conveyance import workspace
 
 POINTER = "_CURRENT"
+COMPLETE = "_complete"
 
 
 def write_partitions(df: DataFrame, root: str, partition_col: str) -> None:
@@ -30,11 +32,49 @@ def write_partitions(df: DataFrame, root: str, partition_col: str) -> None:
     The rows are rebalanced on the partition column before the write: adaptive
     execution splits a partition value that holds a large share of the rows over
     several tasks and merges small ones, so files come out reasonably sized with
-    no task holding a hot year. An empty ``df`` changes nothing.
+    no task holding a hot year. An empty ``df`` changes nothing. The partitions written
+    are then noted as complete (see :func:`complete_partitions`).
     """
+    before = _partition_files(df.sparkSession, root, partition_col)
     (df.hint("rebalance", partition_col)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(root))
+    note_complete(df.sparkSession, root, partition_col, before)
+
+
+def _partition_files(spark: SparkSession, root: str, key: str) -> dict[str, list[str]]:
+    return {v: workspace.list_files(spark, f"{root}/{key}={v}") for v in list_partition_values(spark, root, key)}
+
+
+def _noted(spark: SparkSession, root: str) -> dict[str, dict]:
+    return json.loads(workspace.read_text_file(spark, f"{root}/{COMPLETE}") or "{}")
+
+
+def note_complete(spark: SparkSession, root: str, key: str, before: dict[str, list[str]] | None = None) -> None:
+    """Note the files and the number of rows of every partition whose files are not as ``before``.
+
+    To be called once a write has ended, by the only job that writes to ``root``. The list is
+    one small file beside the partitions, replaced in one step.
+    """
+    files, known = _partition_files(spark, root, key), _noted(spark, root)
+    new = [v for v, names in files.items() if names != (before or {}).get(v)]
+    if new:
+        rows = (spark.read.schema(f"{key} STRING").option("basePath", root).parquet(*(f"{root}/{key}={v}" for v in new))
+                .groupBy(key).count().collect())
+        counts = {"__HIVE_DEFAULT_PARTITION__" if r[0] is None else r[0]: r["count"] for r in rows}
+        known |= {v: {"rows": counts.get(v, 0), "files": files[v]} for v in new}
+        workspace.write_text_file(spark, f"{root}/{COMPLETE}", json.dumps(known))
+
+
+def complete_partitions(spark: SparkSession, root: str, key: str) -> dict[str, int]:
+    """The partitions that hold exactly the files that a finished write left, with their rows.
+
+    Spark moves finished files into their partitions one after another, and on object storage
+    each move is a copy, so a job that was stopped may leave part of a partition, or old and
+    new files together. Such a partition is not in the result, nor is one that lost a file.
+    """
+    files = _partition_files(spark, root, key)
+    return {v: note["rows"] for v, note in _noted(spark, root).items() if files.get(v) == note["files"]}
 
 
 def read_partitioned(spark: SparkSession, root: str, partition_col: str = "year",

@@ -51,6 +51,15 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Name and size of each data file right under ``path``; empty if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(f"{s.getPath().getName()}:{s.getLen()}" for s in fs.listStatus(hpath)
+                  if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
