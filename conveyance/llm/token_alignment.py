@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from conveyance.llm import words
 from conveyance.llm.stored import stored
 
-MOST_KNOWN_PIECES = 400_000
+MOST_KNOWN_PIECES = 300_000
 PIECES_AT_ONCE = 10_000
 BLOCK_BYTES = 2 << 20
 BLOCK_SCHEMA = """doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,
-    groups_sha256 array<string>, n_pieces array<int>, pieces array<int>, piece_links array<int>, links array<int>,
-    pairs array<long>, documents array<long>"""
+    groups_sha256 array<string>, n_held array<int>, held binary, times binary, pairs array<long>, documents array<long>"""
 RESULT_SCHEMA = """doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"""
 
 
@@ -60,9 +59,21 @@ def _expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - before, counts)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
     values = np.sort(values)
-    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
+def _packed(values: np.ndarray, most: int) -> bytes:
+    """Whole numbers up to ``most`` in as few bytes each as they need."""
+    return values.astype(np.min_scalar_type(most)).tobytes()
+
+
+def _unpacked(packed: pa.Scalar, count: int) -> np.ndarray:
+    raw = packed.as_buffer()
+    return np.frombuffer(raw, f"u{raw.size // max(count, 1) or 1}").astype(np.int64)
 
 
 def align(a: np.ndarray, a_bytes: np.ndarray, b: np.ndarray, b_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,9 +115,9 @@ class Aligner:
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in x], np.int64) for x in (self.a_tokens, self.b_tokens))
         tokens = self.a_tokens + self.b_tokens
         self.cut = not len(cuts(np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.place: dict[int, int] = {}
         self.groups: list[str | None] = []
         self.sizes = np.zeros((0, 3), np.int64)
@@ -149,7 +160,7 @@ class Aligner:
         starts, ends = np.sort(np.concatenate([bounds[:-1][filled], at + 1])), np.sort(np.concatenate([at, bounds[1:][filled]]))
         hashes, first, piece = np.unique(words.hash_spans(raw, starts, ends, words.EXACT_CASE), return_index=True, return_inverse=True)
         if len(self.groups) > MOST_KNOWN_PIECES:
-            self._forget()
+            self.forget()
         keys = hashes.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.place]
         for low in range(0, len(new), PIECES_AT_ONCE):
@@ -169,11 +180,10 @@ class Aligner:
 
         n_links = np.diff(self.link_bounds)[known]
         pairs, links = np.unique(self.links[_expand(self.link_bounds[known], n_links)], return_inverse=True)
-        link_first = np.cumsum(n_links) - n_links
-        held = _distinct(doc * len(hashes) + piece)
-        holder, held = held // max(len(hashes), 1), held % max(len(hashes), 1)
-        spread = np.repeat(holder, n_links[held]) * len(pairs) + links[_expand(link_first[held], n_links[held])]
-        documents = np.bincount(_distinct(spread) % max(len(pairs), 1), minlength=len(pairs))
+        link_first, many = np.cumsum(n_links) - n_links, n_links[piece]
+        held, times = _counted(np.repeat(doc, many) * len(pairs) + links[_expand(link_first[piece], many)])
+        holder, held = np.divmod(held, max(len(pairs), 1))
+        documents = np.bincount(held, minlength=len(pairs))
 
         def per_document(values: np.ndarray) -> np.ndarray:
             total = np.concatenate([[0], np.cumsum(values[piece])])
@@ -181,12 +191,14 @@ class Aligner:
 
         sizes = self.sizes[known]
         row = {"doc_id": doc_ids.cast(pa.int64()), **{name: per_document(sizes[:, k]) for k, name in enumerate(("n_a", "n_b", "n_groups"))},
-               "n_links": per_document(n_links), "groups_sha256": sha, "n_pieces": np.diff(limits).astype(np.int32), "pieces": piece.astype(np.int32),
-               "piece_links": n_links.astype(np.int32), "links": links.astype(np.int32), "pairs": pairs, "documents": documents}
+               "n_links": per_document(n_links), "groups_sha256": sha, "n_held": np.bincount(holder, minlength=len(texts)).astype(np.int32),
+               "held": _packed(held, len(pairs)), "times": _packed(times, times.max(initial=1)), "pairs": pairs, "documents": documents}
         return pa.RecordBatch.from_arrays([_one_row(v) for v in row.values()], names=list(row))
 
 
-def _one_row(values) -> pa.ListArray:
+def _one_row(values) -> pa.Array:
+    if isinstance(values, bytes):
+        return pa.array([values], pa.binary())
     values = values if isinstance(values, pa.Array) else pa.array(values, pa.string() if isinstance(values, list) else None)
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -200,18 +212,15 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum, for each document of a block, what the corpus says about its links."""
     for batch in batches:
         for at in range(batch.num_rows):
-            row = {name: batch.column(name)[at].values for name in batch.schema.names if name not in ("block", "row")}
-            place = row["place"].to_numpy()
-            n_links, links, pieces = (row[k].to_numpy() for k in ("piece_links", "links", "pieces"))
-            limits = np.concatenate([[0], np.cumsum(row["n_pieces"].to_numpy())])
+            row = {name: batch.column(name)[at].values for name in batch.schema.names if name not in ("held", "times")}
+            place, ends = row["place"].to_numpy(), np.cumsum(row["n_held"].to_numpy().astype(np.int64))
+            held, times = (_unpacked(batch.column(name)[at], ends[-1]) for name in ("held", "times"))
             sums = []
             for name in ("best", "total"):
                 by_pair = np.zeros(len(place), np.int64)
                 by_pair[place] = row[name].to_numpy(zero_copy_only=False)
-                along = np.concatenate([[0], np.cumsum(by_pair[links])])
-                ends = np.cumsum(n_links)
-                by_document = np.concatenate([[0], np.cumsum((along[ends] - along[ends - n_links])[pieces])])
-                sums.append(pa.array(by_document[limits[1:]] - by_document[limits[:-1]]))
+                along = np.concatenate([[0], np.cumsum(by_pair[held] * times)])
+                sums.append(pa.array(np.diff(along[np.concatenate([[0], ends])])))
             yield pa.RecordBatch.from_arrays([*(row[k] for k in ("doc_id", "n_a", "n_b", "n_groups", "n_links")), *sums, row["groups_sha256"]],
                                              names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
@@ -232,6 +241,7 @@ def align_documents(documents: DataFrame, byte_level: str, sentence_pieces: str)
         aligner = _aligner(byte_level, sentence_pieces)
         for batch in words.slices(batches, limit=BLOCK_BYTES):
             yield aligner.block(batch.column("doc_id"), batch.column("text"))
+        aligner.forget()  # an idle worker should not hold memory that the next stage needs
 
     blocks = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(aligned, BLOCK_SCHEMA)
                     .withColumn("block", F.monotonically_increasing_id()), "aligned-blocks")
