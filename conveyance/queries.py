@@ -667,3 +667,14 @@ def value_thin_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     return thin_markets.value_thin_markets(tables.valuation_requests(spark, data_dir), thin_markets.pooled_sales(m.staged, m.staged_rates),
                                            valuation.current_rate(m.staged_rates))
+
+
+def rolling_area_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price of the past twelve months for every month, district, county and the country,
+    from monthly summaries that are stored first."""
+    from conveyance import workspace
+    from conveyance.plans import summaries
+    from conveyance.sources import lake
+    root = workspace.fresh_path(spark, "monthly-summaries")
+    lake.publish_table(summaries.monthly_summaries(_model(spark, data_dir).staged), root)
+    return summaries.rolling_medians(lake.read_published(spark, root))
