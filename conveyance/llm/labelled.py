@@ -17,10 +17,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     """``text`` and ``label`` of at most ``limit`` labelled documents outside the held-out fold.
 
     Takes those with the smallest hash of their ``doc_id``, so reruns agree. At most ``limit``
-    ids are sent to the executors. Null labels are left out; of equal texts one stays.
+    ids are sent to the executors. Null labels are left out. Equal texts count once, with the
+    label that most of them have, 0 if both are as frequent.
     """
     chosen = (labels.where(F.col(label).isNotNull() & (fold(F.col("doc_id"), 5) != 0))
               .select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(limit))
     return stored(documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-                  .where("text is not null").select("text", "label").dropDuplicates(["text"]), "labelled")
+                  .where("text is not null").groupBy("text").agg((F.avg("label") > 0.5).cast("int").alias("label")), "labelled")

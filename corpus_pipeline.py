@@ -1,8 +1,8 @@
 """Turns crawled documents into a training mix.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps; ``run`` writes
-every stage's result to the cluster's shared folder and hands it to the next, so a failed
-stage can start again from what came before.
+every stage's result to shared storage and hands it to the next. Given the folder of a run
+that was stopped, it goes on with the first stage that did not finish.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from conveyance.llm import decontamination, mixing, quality, secrets, shingle_join
-from conveyance.llm.stored import stored
+from conveyance.sources import lake
+from conveyance.workspace import fresh_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``data_dir``."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of ``data_dir``.
+
+    ``folder`` keeps the result of each stage and belongs to one set of documents; without it, a
+    new one is begun under the cluster's shared folder.
+    """
+    folder = folder or fresh_path(spark, "corpus")
     docs = _table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = f"{folder}/{name.replace(' ', '-')}"
+        if lake.published_path(spark, path) is None:
+            lake.publish_table(stage(spark, docs, data_dir), path)
+        docs = lake.read_published(spark, path)
     return docs
