@@ -8,6 +8,7 @@ the first explains it far better than the second.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,14 +60,14 @@ def fit_randomness(strings: DataFrame) -> RandomnessModel:
     counts for ``PRIOR_PAIRS`` pairs. The driver receives a row for each pair of characters.
     """
     size = len(ALPHABET)
-    pairs = (strings.select("is_random", F.explode(F.expr(
-        "transform(sequence(1, greatest(length(string) - 1, 1)), i -> substr(string, i, 2))")).alias("pair"))
+    letters = F.split("string", "")
+    pairs = (strings.select("is_random", F.explode(F.zip_with(letters, F.slice(letters, 2, F.length("string")), F.concat)).alias("pair"))
         .where(F.length("pair") == 2).groupBy("pair").agg(
             F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")))
-    letters = F.lit(ALPHABET)
+    alphabet = F.lit(ALPHABET)
     counts = strings.sparkSession.range(size ** 2).select(
-        "id", F.substr(letters, F.expr(f"cast(id div {size} + 1 as int)"), F.lit(1)).alias("first"),
-        F.substr(letters, F.expr(f"cast(id % {size} + 1 as int)"), F.lit(1)).alias("second"))
+        "id", F.substr(alphabet, F.expr(f"cast(id div {size} + 1 as int)"), F.lit(1)).alias("first"),
+        F.substr(alphabet, F.expr(f"cast(id % {size} + 1 as int)"), F.lit(1)).alias("second"))
     counts = counts.join(pairs, F.concat("first", "second") == F.col("pair"), "left").fillna(0, ["random", "ordinary"])
     before, after, every = Window.partitionBy("first"), Window.partitionBy("second"), Window.partitionBy()
 
@@ -78,41 +79,71 @@ def fit_randomness(strings: DataFrame) -> RandomnessModel:
     return RandomnessModel([r["ratio"] for r in rows])
 
 
-def _found(text: str, pattern: str) -> Column:
-    """Start, end and string of each match, in code points. What lies between matches gives their
-    places; most texts have none and are only searched once."""
-    none = F.array().cast("array<struct<start: int, end: int, hit: string>>")
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all up to it combined; twice as many with each step over the array.
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        return F.when(x["hit"].isNull(), done).otherwise(F.struct(end.alias("at"), F.concat(done["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("hit")))).alias("spans")))
+    The second value given to ``combine`` is null where nothing lies so far back.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in range(31)])
+    return F.element_at(F.transform(F.array(values), lambda v: F.aggregate(
+        F.filter(steps, lambda step: step < F.size(v)), v,
+        lambda done, step: F.transform(done, lambda x, i: combine(x, F.get(done, i - step))))), 1)
 
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    return F.when(F.col(text).rlike(pattern), F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])).otherwise(none)
+
+def _found(text: str, pattern: str) -> Column:
+    """Start and end of each match in code points, its string, and where it starts and ends in bytes. What lies
+    between matches gives their places; most texts have none and are only searched once."""
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, hit: F.struct(
+        hit.alias("hit"), (F.length(gap) + F.length(hit)).alias("length"), (F.octet_length(gap) + F.octet_length(hit)).alias("bytes")))
+
+    def places(parts: Column) -> Column:
+        ends, last_bytes = (_running(F.transform(parts, lambda x: x[size]), lambda x, before: x + F.coalesce(before, F.lit(0)))
+                            for size in ("length", "bytes"))
+        placed = F.zip_with(ends, last_bytes, lambda end, last: F.struct(end.alias("end"), last.alias("last")))
+        return F.zip_with(parts, placed, lambda x, at: F.struct(
+            (at["end"] - F.length(x["hit"])).alias("start"), at["end"].alias("end"), x["hit"].alias("hit"),
+            (at["last"] - F.octet_length(x["hit"])).alias("first_byte"), at["last"].alias("last_byte")))
+
+    # The text behind the last match has no match of its own.
+    hits = F.transform(F.array(F.filter(parts, lambda x: x["hit"].isNotNull())), places)
+    none = F.array().cast("array<struct<start: int, end: int, hit: string, first_byte: int, last_byte: int>>")
+    return F.when(F.col(text).rlike(pattern), F.element_at(hits, 1)).otherwise(none)
+
+
+def _apart(spans: Column) -> Column:
+    """Sorted spans without the random strings that overlap a span of another kind."""
+    def fixed(x: Column, place: str, otherwise: int) -> Column:
+        return F.when(x["rank"] < 3, x[place]).otherwise(F.lit(otherwise))
+
+    last_end = _running(F.transform(spans, lambda x: fixed(x, "end", 0)), F.greatest)
+    next_start = F.reverse(_running(F.reverse(F.transform(spans, lambda x: fixed(x, "start", 2 ** 31 - 1))), F.least))
+    around = F.zip_with(last_end, next_start, lambda end, start: F.struct(end.alias("end"), start.alias("start")))
+    free = F.zip_with(spans, around, lambda x, fixed: F.when(
+        (x["rank"] < 3) | ((fixed["end"] <= x["start"]) & (fixed["start"] >= x["end"])), x))
+    return F.filter(free, lambda x: x.isNotNull())
 
 
 def find_secrets(documents: DataFrame, model: RandomnessModel, least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """Add ``secrets`` to every document: its spans (``start``, ``rank`` of the kind, ``end``) in order.
+    """Add ``secrets`` to every document: its spans (``start``, ``rank`` of the kind, ``end``, and the same places in
+    bytes, ``first_byte`` and ``last_byte``) in order.
 
-    Places count code points from 0 and ends are exclusive. An assigned value needs 8 characters,
-    an access key 16, a hex string 32, and a random string 20. Random strings within or across other
-    spans are left out. A null text has no spans. Columns named ``secrets`` are replaced.
+    Places count from 0 and ends are exclusive; ``start`` and ``end`` count code points. An assigned value needs 8
+    characters, an access key 16, a hex string 32, and a random string 20. Random strings within or across other
+    spans are left out. A null text has no spans. Columns named ``secrets`` are replaced. The time for a text grows
+    little faster than its length and its number of spans.
     """
     whole = documents.withColumn("secrets", F.coalesce(F.col("text").cast("string"), F.lit("")))
     assign = F.filter(_found("secrets", ASSIGN), lambda x: F.length(F.regexp_extract(x["hit"], ASSIGN, 2)) >= 8)
 
     def spans(found: Column, rank: int) -> Column:
-        return F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end")))
+        return F.transform(found, lambda x: F.struct(
+            x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"),
+            x["first_byte"].alias("first_byte"), x["last_byte"].alias("last_byte")))
 
     random = F.filter(_found("secrets", STRING), lambda x: model.score(x["hit"]) >= least_ratio)
-    found = whole.withColumn("secrets", F.concat(
+    found = F.array_sort(F.concat(
         spans(assign, 0), spans(_found("secrets", ACCESS), 1), spans(_found("secrets", HEX), 2), spans(random, 3)))
-    return found.withColumn("secrets", F.array_sort(F.filter("secrets", lambda x: (x["rank"] < 3) | ~F.exists(
-        "secrets", lambda y: (y["rank"] < 3) & (y["start"] < x["end"]) & (x["start"] < y["end"])))))
+    return whole.withColumn("secrets", F.element_at(F.transform(F.array(found), _apart), 1))
 
 
 def span_text(secrets: Column) -> Column:
@@ -139,13 +170,16 @@ def without_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     columns = [documents[c].alias(str(k)) for k, c in enumerate(documents.columns)]
     texts = documents.select(*columns, F.col("text").cast("string").alias("text"))
     found = find_secrets(texts, fit_randomness(labelled_strings(documents)))
-    cut = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda done, x: F.struct(
-            F.greatest(done["at"], x["end"]).alias("at"),
-            F.when(x["start"] >= done["at"], F.concat(done["parts"], F.array(
-                F.substring(F.col("text"), done["at"] + 1, x["start"] - done["at"]), F.lit(mask))))
-            .otherwise(done["parts"]).alias("parts")),
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    masked = F.when(F.size("secrets") > 0, cut).otherwise(F.col("text"))
+
+    def cut(spans: Column, text: Column) -> Column:
+        ends = _running(F.transform(spans, lambda x: x["last_byte"]), F.greatest)
+        starts = F.transform(spans, lambda x: x["first_byte"])
+        kept = F.zip_with(F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.octet_length(text))), lambda end, start:
+                          F.when(start >= end, F.substring(text, end + 1, start - end).cast("string")))
+        return F.array_join(kept, mask)
+
+    # Bytes can be cut at any place without reading what lies before it.
+    whole = F.array(F.struct("secrets", F.encode("text", "UTF-8").alias("bytes")))
+    cut_text = F.element_at(F.transform(whole, lambda x: cut(x["secrets"], x["bytes"])), 1)
+    masked = F.when(F.size("secrets") > 0, cut_text).otherwise(F.col("text"))
     return found.select(*((masked if c == "text" else F.col(str(k))).alias(c) for k, c in enumerate(documents.columns)))
