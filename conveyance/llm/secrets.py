@@ -61,7 +61,8 @@ def fit_randomness(strings: DataFrame) -> RandomnessModel:
     """
     size = len(ALPHABET)
     letters = F.split("string", "")
-    pairs = (strings.select("is_random", F.explode(F.zip_with(letters, F.slice(letters, 2, F.length("string")), F.concat)).alias("pair"))
+    couples = F.zip_with(letters, F.slice(letters, 2, F.length("string")), lambda a, b: F.concat(a, b))
+    pairs = (strings.select("is_random", F.explode(couples).alias("pair"))
         .where(F.length("pair") == 2).groupBy("pair").agg(
             F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")))
     alphabet = F.lit(ALPHABET)
