@@ -678,3 +678,17 @@ def rolling_area_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.fresh_path(spark, "monthly-summaries")
     lake.publish_table(summaries.monthly_summaries(_model(spark, data_dir).staged), root)
     return summaries.rolling_medians(lake.read_published(spark, root))
+
+
+def complete_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales reported so far for each county and month, and how many late registrations will make of them."""
+    from conveyance.operators import late_sales
+    return late_sales.expected_sales(tables.transfer_updates(spark, data_dir))
+
+
+def anonymised_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales published with places that at least ten properties share; the rest is withheld and counted."""
+    from conveyance import workspace
+    from conveyance.plans import open_extract
+    extract, _ = open_extract.publish_extract(_model(spark, data_dir).staged, workspace.fresh_path(spark, "open-extract"))
+    return extract
