@@ -692,3 +692,13 @@ def anonymised_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from conveyance.plans import open_extract
     extract, _ = open_extract.publish_extract(_model(spark, data_dir).staged, workspace.fresh_path(spark, "open-extract"))
     return extract
+
+
+def refresh_star_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after every monthly change file, with locations and property history kept in step."""
+    from conveyance import workspace
+    from conveyance.operators import updates
+    from conveyance.plans import star_updates
+    start = updates.current_sales(tables.transfer_records(spark, data_dir))
+    return star_updates.refresh_star(spark, workspace.fresh_path(spark, "updated-star"), start, tables.transfer_updates(spark, data_dir),
+                                     _model(spark, data_dir).staged_rates).fct
