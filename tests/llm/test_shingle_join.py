@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from conveyance.llm import shingle_join
 from conveyance.llm.shingle_join import one_of_each_group, similar_documents
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id string"
@@ -64,6 +65,17 @@ def test_groups_equal_brute_force(spark):
     assert found_by_join(spark, rows) == expected
 
 
+def test_a_group_of_many_blocks_leaves_no_table_of_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_TEXTS", 25)
+    written, compare = [], shingle_join.connected_components
+    monkeypatch.setattr(shingle_join, "connected_components", lambda links: written.append(links) or compare(links))
+    rng = random.Random(9)
+    rows = list(enumerate(near_copies(rng, [f"w{k}" for k in range(150)], 200, 9)))
+    assert found_by_join(spark, rows) == by_brute_force(rows)
+    plan = written[1]._jdf.queryExecution().executedPlan().toString()
+    assert "team" in plan and "counts" not in plan
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"), (7, "É é"),
             (8, "é é"), (9, "x" * 400_000), (10, "x" * 400_000), (11, "y " * 50_000), (12, "y " * 60_000),
