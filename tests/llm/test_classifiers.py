@@ -4,7 +4,7 @@ import random
 import time
 
 from conveyance.llm.language import document_languages
-from conveyance.llm.quality import good_documents, ranked_documents
+from conveyance.llm.quality import N_FEATURES, good_documents, labelled_features, ranked_documents
 from conveyance.llm.toxicity import maximal_segments, toxic_documents
 
 ODD = [(9001, None), (9002, ""), (9003, " \n"), (9004, "12 34 !?"), (9005, "z" * 300_000), (None, "no id")]
@@ -69,6 +69,17 @@ def test_quality(spark):
     assert good_documents(docs, labels.limit(0)).count() == len(rows) + len(ODD)
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    docs = spark.range(30_000).selectExpr("id doc_id", "concat('made-up text ', id, if(id % 3 = 0, ' !!', '')) text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 <> 0) quality")
+    learned = docs.where("crc32(string(doc_id)) % 5 <> 0")
+    groups = labelled_features(docs, labels).collect()
+    assert sum(len(r["good"]) for r in groups) == 4 * N_FEATURES * learned.where("doc_id % 3 <> 0").count()
+    assert sum(len(r["bad"]) for r in groups) == 4 * N_FEATURES * learned.where("doc_id % 3 = 0").count()
+    out = ranked_documents(docs, labels)
+    assert out.where("predicted <> int(doc_id % 3 <> 0)").count() == 0
+
+
 def test_languages(spark):
     rng = random.Random(6)
     parts = {"aa": ["lor", "em", "ips", "um"], "bb": ["qué", "ñan", "zos", "ía"], "cc": ["при", "вет", "мир", "да"]}
