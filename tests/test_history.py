@@ -125,3 +125,13 @@ def test_open_versions_are_joined_where_they_lie(spark, tmp_path):
     out = history.snapshot(spark, str(tmp_path / "h"), changed, T2)
     n = changed.where("paon = '2'").count()
     assert (out.count(), out.where("is_current").count(), out.where("not is_current").count()) == (5000 + n, 5000, n)
+
+
+def test_a_run_writes_only_the_versions_it_opens(spark, tmp_path):
+    rows = spark.range(500).selectExpr("concat('k', id) property_nk", "'Freehold' estate_type", "false is_new_build", "'1' paon", "'A' postcode")
+    root = str(tmp_path / "h")
+    history.snapshot(spark, root, rows, T1)
+    history.snapshot(spark, root, rows.where("property_nk = 'k7'").withColumn("paon", F.lit("2")), T2)
+    assert spark.read.parquet(lake.published_path(spark, root)).select("property_nk", "paon").collect() == [("k7", "2")]
+    ends = {(r["paon"], r["valid_from"], r["valid_to"]) for r in history.read_history(spark, root).where("property_nk = 'k7'").collect()}
+    assert ends == {("1", T1, T2), ("2", T2, None)}
