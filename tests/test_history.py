@@ -11,6 +11,7 @@ from conveyance.operators import staging, temporal
 from conveyance.operators.marts import SalesModel
 from conveyance.plans import history
 from conveyance.sources import lake, tables
+from tests.sample_rows import SALES_SCHEMA, sale
 
 SCHEMA = "property_nk string, estate_type string, is_new_build boolean, paon string, postcode string, price_paid int"
 T1, T2, T3 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1)
@@ -135,3 +136,13 @@ def test_a_run_writes_only_the_versions_it_opens(spark, tmp_path):
     assert spark.read.parquet(lake.published_path(spark, root)).select("property_nk", "paon").collect() == [("k7", "2")]
     ends = {(r["paon"], r["valid_from"], r["valid_to"]) for r in history.read_history(spark, root).where("property_nk = 'k7'").collect()}
     assert ends == {("1", T1, T2), ("2", T2, None)}
+
+
+def test_replay_hands_only_changed_properties_to_the_snapshots(spark, tmp_path):
+    years = {2020: "F", 2021: "F", 2022: "L"}
+    lines = spark.createDataFrame([sale(f"t{y}", "1", f"{y}-05-01 00:00", "QA1 1AA", duration=d, source_file=f"pp-{y}.csv")
+                                   for y, d in years.items()], SALES_SCHEMA)
+    keyed = staging.with_sale_keys(staging.stage_sales(lines, {"source_file": "source_file"}))
+    versions = history.replay_by_year(spark, keyed, str(tmp_path)).orderBy("valid_from").collect()
+    assert [(v["valid_from"].year, v["estate_type"]) for v in versions] == [(2021, "Freehold"), (2023, "Leasehold")]
+    assert lake.read_published(spark, f"{tmp_path}/_states").count() == len(versions)
