@@ -21,9 +21,9 @@ from conveyance.sources import tables
 
 LOCATION_COLUMNS = ("location_sk", "postcode", "outward_code", "town_city", "locality",
                     "district", "county")
-PROPERTY_STATE_COLUMNS = ("property_type", "is_new_build", "estate_type", "paon", "saon",
-                          "street", "locality", "town_city", "district", "county", "postcode",
-                          "price_paid", "update_date")
+PROPERTY_KIND_COLUMNS = ("property_type", "is_new_build", "estate_type")
+PROPERTY_STATE_COLUMNS = (*PROPERTY_KIND_COLUMNS, "paon", "saon", "street", "locality",
+                          "town_city", "district", "county", "postcode", "price_paid", "update_date")
 FACT_COLUMNS = ("transaction_sk", "original_transaction_id", "date_of_transfer", "price_paid",
                 "location_sk", "property_nk", "boe_rate_at_sale_decimal")
 
@@ -56,16 +56,17 @@ def location_per_postcode(staged: DataFrame) -> DataFrame:
                          "town_city", "locality", "district", "county")
 
 
-def latest_per_property(keyed: DataFrame) -> DataFrame:
+def latest_per_property(keyed: DataFrame, columns: tuple[str, ...] = PROPERTY_STATE_COLUMNS) -> DataFrame:
     """Latest sale of each property address as the property's current state.
 
     ``keyed`` is staged sales with ``property_nk``. The latest date wins (NULL dates
     last), ties go to the smallest transaction key; every address appears, even one
-    whose sales all lack a date (its ``update_date`` is NULL).
+    whose sales all lack a date (its ``update_date`` is NULL). Equal keys and dates are told
+    apart by the state's columns in turn, so the first few ``columns`` alone give the same values.
     """
     rows = keyed.withColumn("update_date", F.col("date_of_transfer"))
     return temporal.latest_per_key(rows, ["property_nk"], "date_of_transfer",
-                                   ["transaction_sk"], list(PROPERTY_STATE_COLUMNS))
+                                   ["transaction_sk"], list(columns))
 
 
 def build_fct_transactions(keyed: DataFrame, staged_rates: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def star_rows(fct: DataFrame, locations: DataFrame, properties: DataFrame) -> Da
     come from the property version, not from the sale.
     """
     loc = locations.select(*LOCATION_COLUMNS)
-    prop = properties.select("property_nk", "property_type", "is_new_build", "estate_type")
+    prop = properties.select("property_nk", *PROPERTY_KIND_COLUMNS)
     return fct.join(loc, "location_sk", "inner").join(prop, "property_nk", "inner")
 
 
@@ -145,7 +146,7 @@ class SalesModel:
 
     @cached_property
     def star(self) -> DataFrame:
-        return star_rows(self.fct, self.locations, self.properties)
+        return star_rows(self.fct, self.locations, latest_per_property(self.keyed, PROPERTY_KIND_COLUMNS))
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ scoring are distributed; the fitted model is a vector of coefficients.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -50,7 +51,13 @@ def price_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def train_price_model(star: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return price_pipeline(reg_param).fit(training_rows(star))
+    """Fit the price pipeline. Its stages pass over the training rows several times, so these
+    are kept on the executors' disks until it is fitted: the star is joined once."""
+    rows = training_rows(star).persist(StorageLevel.DISK_ONLY)
+    try:
+        return price_pipeline(reg_param).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_requests(model: PipelineModel, requests: DataFrame, current_rate) -> DataFrame:

@@ -4,10 +4,11 @@ import math
 
 from pyspark.sql import functions as F
 
-from conveyance.operators import analytics, marts
+from conveyance.operators import analytics, marts, staging
 from conveyance.operators import model as price_model
 from conveyance.operators.marts import SalesModel
 from conveyance.plans import dashboard
+from tests.sample_rows import SALES_SCHEMA, sale
 
 
 def test_price_model_beats_a_constant_on_held_out_sales(spark, sf001):
@@ -25,6 +26,31 @@ def test_price_model_beats_a_constant_on_held_out_sales(spark, sf001):
     assert math.isfinite(errors["model"])
 
 
+def test_price_model_reads_the_star_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(code):
+        read.add(1)
+        return code
+
+    star = spark.range(40).select(
+        F.udf(seen)(F.concat(F.lit("QA"), F.col("id") % 3)).alias("outward_code"), F.lit("Terraced").alias("property_type"),
+        (F.col("id") % 2 == 0).alias("is_new_build"), (F.col("id") % 7 / 100).alias("boe_rate_at_sale_decimal"),
+        F.date_add(F.lit("2020-01-01"), F.col("id").cast("int") * 20).alias("date_of_transfer"), (1000 + F.col("id") * 10).alias("price_paid"))
+    price_model.train_price_model(star)
+    assert read.value == 40
+
+
+def test_a_property_has_one_kind_whatever_columns_are_asked(spark):
+    """Lines with one id and date, made up for the test, differ in kind and address text."""
+    rows = [sale("a", p, "2020-01-01 00:00", "QA1 1AA", ptype=t, old_new=n, town=w)
+            for p, t, n, w in (("5", "T", "N", "X"), ("1", "D", "Y", "Z"), ("9", "D", "N", "Y"), ("2", "D", None, "Y"))]
+    keyed = staging.with_sale_keys(staging.stage_sales(spark.createDataFrame(rows, SALES_SCHEMA)))
+    kind = ["property_nk", *marts.PROPERTY_KIND_COLUMNS]
+    whole = marts.latest_per_property(keyed).select(kind).collect()
+    assert len(whole) == 1 and marts.latest_per_property(keyed, marts.PROPERTY_KIND_COLUMNS).select(kind).collect() == whole
+
+
 def test_dashboard_matches_the_individual_figures(spark, sf001):
     star = SalesModel.from_tables(spark, sf001).star
     board = dashboard.market_dashboard(star)
