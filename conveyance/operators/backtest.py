@@ -9,6 +9,10 @@ from conveyance.functions import stats, text
 from conveyance.operators import temporal
 from conveyance.operators.valuation import COMPARABLES_PER_SEGMENT, DEFAULT_PAST_RATE, RATE_SENSITIVITY, SEGMENT
 
+# Relative width of the buckets in which the median errors are sought: so few that a task counts
+# them in little memory, whatever its number of sales.
+ERROR_BUCKET_WIDTH = 0.02
+
 
 def segment_sales(staged: DataFrame, staged_rates: DataFrame) -> DataFrame:
     """Dated sales that belong to a segment, with the bank rate at their date."""
@@ -25,11 +29,12 @@ def bases_by_day(sales: DataFrame, n: int = COMPARABLES_PER_SEGMENT) -> DataFram
 
     Sales of one day rank by key, then price. No more than the first ``n`` of a day can ever
     count, so only these reach the window over a segment: its size is bounded by the number
-    of days, however many sales a segment has.
+    of days, however many sales a segment has. The sales are dealt out by day before they are
+    ranked: Spark would otherwise sort each part of the input whole to cut it to ``n`` a day.
     """
     day = [*SEGMENT, "date_of_transfer"]
     within_day = Window.partitionBy(*day).orderBy("transaction_sk", F.asc_nulls_last("price_paid"))
-    recent = sales.withColumn("place", F.row_number().over(within_day)).where(F.col("place") <= n)
+    recent = sales.repartition(*day).withColumn("place", F.row_number().over(within_day)).where(F.col("place") <= n)
     in_time = Window.partitionBy(*SEGMENT).orderBy("date_of_transfer", F.desc("place"))
     earlier = in_time.rowsBetween(-n, -1)
 
@@ -62,7 +67,7 @@ def rate_sensitivity_backtest(staged: DataFrame, staged_rates: DataFrame, n: int
     errors = tested.select(F.year("date_of_transfer").alias("year"), "property_type", F.inline(F.array(*(
         F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()))))
     keys = ["measure", "year", "property_type"]
-    found = stats.summarize_values(stats.value_counts(errors, keys, "value"), keys)
+    found = stats.summarize_values(stats.single_values(errors, keys, "value"), keys, ERROR_BUCKET_WIDTH, few_groups=True)
     return found.groupBy("year", "property_type").agg(
         F.max("rows").alias("tested"), F.max("valued").alias("estimated"),
         *(F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in measures))

@@ -95,3 +95,11 @@ def test_lines_of_one_file_apply_in_a_fixed_order(spark):
     start = updates.current_sales(spark.createDataFrame(base, SALES_SCHEMA))
     table, _ = updates.apply_updates(start, spark.createDataFrame(change, SALES_SCHEMA))
     assert {r["transaction_id"]: r["price_paid"] for r in table.collect()} == {"a": "3", "b": "7"}
+
+
+def test_backtest_does_not_count_every_different_error(spark, data_root):
+    """Errors are nearly all different: counted by value before the medians are narrowed down, they would fill a task's memory."""
+    folder = f"{data_root}/sf0.001"
+    plan = q.rate_sensitivity_backtest(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    counts = [line for line in plan.splitlines() if "Aggregate [" in line and "_v#" in line.split("], [")[0]]
+    assert counts and all("_b#" in line.split("], [")[0] for line in counts)

@@ -61,3 +61,13 @@ def test_rolled_up_counts_give_the_same_medians(spark):
     direct = {r["a"]: r["median"] for r in
               stats.summarize_values(stats.value_counts(df, ["a"], "v"), ["a"]).collect()}
     assert rolled == direct == {a: _expected([v for x, _, v in rows if x == a]) for a in "ab"}
+
+
+def test_uncounted_values_give_the_same_summaries(spark):
+    rng = random.Random(11)
+    rows = [("a", rng.gauss(0, 40)) for _ in range(3001)] + [("a", 7.5)] * 400 + [("a", None)] * 30
+    rows += [("b", -2.0), ("b", 3.0), ("none", None), ("none", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    counted = stats.summarize_values(stats.value_counts(df, ["k"], "v"), ["k"]).collect()
+    single = stats.summarize_values(stats.single_values(df, ["k"], "v"), ["k"], 0.02, few_groups=True).collect()
+    assert {tuple(r) for r in single} == {tuple(r) for r in counted}
